@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.difficulty import total_minutes
 from larder.functions.durations import duration_shape, unit_minutes
-from larder.functions.text import strip_space, words
+from larder.functions.text import ingredient_lines, strip_space, words
 from larder.operators.components import connected_components, star_edges
 from larder.operators.joins import join_bounded, materialise
+from larder.operators.similarity import similar_pairs
 from larder.operators.sketches import grouped_distinct_estimates
 from larder.operators.upsert import newest_per_key
 from larder.sources.tables import read_table
@@ -144,6 +145,20 @@ def approx_top_ingredient_words(spark: SparkSession, folder: str, share: float =
     return counts.where(F.col("n") > F.lit(share * total)).select("word", F.col("n").cast("double").alias("approx_count"))
 
 
+def near_duplicate_recipes(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of recipe ids whose sets of ingredient lines have Jaccard >= ``threshold``.
+
+    Lines are split at line feeds, trimmed and lower-cased, blanks dropped;
+    recipes with no lines are skipped.  Candidates come from MinHash banding
+    and are verified exactly, so every pair reported is truly similar.
+    """
+    texts = _recipes(spark, folder).select("recipe_id", "ingredients").distinct()
+    sets = texts.groupBy("recipe_id").agg(
+        F.array_distinct(F.flatten(F.collect_list(ingredient_lines("ingredients")))).alias("lines")
+    )
+    return similar_pairs(sets, "recipe_id", "lines", threshold)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL for the reports whose rows SQL can state, over the tables
 # registered as views under their names; tests compare both.

@@ -119,3 +119,39 @@ def test_top_words_match_brute_force(spark, data_dir, scale):
     for w, c in got.items():
         assert counts.get(w, 0) >= 0.009 * total
         assert abs(c - counts[w]) <= 0.001 * total
+
+
+def _line_sets(folder):
+    _, rows = duck_rows("SELECT DISTINCT recipe_id, ingredients FROM recipes", folder)
+    sets = {}
+    for rid, text in rows:
+        lines = set()
+        if text is not None:
+            for line in re.split(r"\r?\n", text.lower()):
+                line = line.strip()
+                if line:
+                    lines.add(line)
+        sets.setdefault(rid, set()).update(lines)
+    return {k: v for k, v in sets.items() if v}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_near_duplicates_against_all_pairs(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    sets = _line_sets(folder)
+    ids = sorted(sets)
+    truth = {}
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            inter = len(sets[a] & sets[b])
+            if inter:
+                j = inter / len(sets[a] | sets[b])
+                if j >= 0.7:
+                    truth[(a, b)] = j
+    got = {(r.recipe_id_a, r.recipe_id_b): r.jaccard for r in plans.near_duplicate_recipes(spark, folder).collect()}
+    for pair, j in got.items():
+        assert pair in truth, pair
+        assert abs(truth[pair] - j) < 1e-9
+    strong = [p for p, j in truth.items() if j >= 0.8]
+    if strong:
+        assert sum(p in got for p in strong) >= 0.95 * len(strong)
