@@ -12,9 +12,10 @@ partial row per task.  Top-1-per-key uses ``rank() = 1``, for which Spark
 places a ``WindowGroupLimit`` on both sides of the shuffle: only each task's
 newest rows of a key travel.  Where every row needs a per-key ordering
 (ranks, previous and next versions), the ordering work is done on the
-distinct (key, time) pairs, reduced before they are shuffled, and the
-result is joined back on (key, time), which spreads a hot key over many
-partitions.
+distinct (key, time) pairs, reduced before they are shuffled, and split by
+UTC day: windows run per (key, day), a small per-(key, day) table carries
+what crosses day boundaries, and the result is joined back on (key, time).
+A hot key is so spread over as many tasks as it has days.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.times import utc_date
 from larder.operators.joins import join_bounded
 
 KEY = "ingredient_name"
@@ -65,38 +67,47 @@ def latest_as_of(df: DataFrame, moment: Column, key: str = KEY, time: str = TIME
     return latest.select("id_ingredient", key, "price", F.col(time).alias("timestamp"), flag)
 
 
-def _time_steps(df: DataFrame, key: str, time: str) -> DataFrame:
-    """Distinct (key, time) pairs with the count of rows at each and the
-    number of rows of the key at a strictly greater time.
-
-    The pairs are reduced inside each task before the shuffle; the per-key
-    ordering then runs over distinct times only.
-    """
-    counts = df.groupBy(key, time).agg(F.count(F.lit(1)).alias("__rows"))
-    newer_first = Window.partitionBy(key).orderBy(F.col(time).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return counts.withColumn("__newer", F.coalesce(F.sum("__rows").over(newer_first), F.lit(0)))
-
-
 def with_version_rank(df: DataFrame, key: str = KEY, time: str = TIME, name: str = "version_rank") -> DataFrame:
     """Append ``1 + rows of the same key with a strictly greater time``.
 
     Ties share a rank and leave a gap (1, 1, 3); NULL times are older than
-    every time and tie with each other.
+    every time and tie with each other.  The ordering is split by UTC day:
+    a key's rows per day give each day an offset (rows on later days, a
+    window over one row per key and day), and ranks within a day come from a
+    window over (key, day), so a hot key is spread over its days.
     """
-    steps = _time_steps(df, key, time).select(key, time, (F.col("__newer") + 1).cast("int").alias(name))
+    counts = df.groupBy(key, time).agg(F.count(F.lit(1)).alias("__rows")).withColumn("__day", utc_date(time))
+    days = counts.groupBy(key, "__day").agg(F.sum("__rows").alias("__on_day"))
+    later_days = Window.partitionBy(key).orderBy(F.col("__day").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = days.withColumn("__before", F.coalesce(F.sum("__on_day").over(later_days), F.lit(0))).drop("__on_day")
+    newer_same_day = Window.partitionBy(key, "__day").orderBy(F.col(time).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    steps = counts.withColumn("__newer", F.coalesce(F.sum("__rows").over(newer_same_day), F.lit(0)))
+    steps = join_bounded(steps, offsets, [key, "__day"], how="inner", null_safe=True)
+    steps = steps.select(key, time, (F.col("__before") + F.col("__newer") + 1).cast("int").alias(name))
     return join_bounded(df, steps, [key, time], null_safe=True)
 
 
 def with_next_time(df: DataFrame, key: str = KEY, time: str = TIME, name: str = "next_time") -> DataFrame:
     """Append the smallest time of the same key strictly greater than the row's.
 
-    Rows with a NULL time get NULL.
+    Rows with a NULL time get NULL.  Split by UTC day as in
+    ``with_version_rank``: the next time within the day, else the first time
+    of the key's next day with rows.
     """
-    times = df.where(F.col(time).isNotNull()).select(key, time).distinct()
-    ascending = Window.partitionBy(key).orderBy(F.col(time))
-    steps = times.withColumn(name, F.lead(time).over(ascending))
+    times = df.where(F.col(time).isNotNull()).select(key, time).distinct().withColumn("__day", utc_date(time))
+    within = times.withColumn(
+        "__next_in_day", F.lead(time).over(Window.partitionBy(key, "__day").orderBy(F.col(time)))
+    )
+    firsts = times.groupBy(key, "__day").agg(F.min(time).alias("__first"))
+    after = firsts.withColumn("__after", F.lead("__first").over(Window.partitionBy(key).orderBy("__day"))).drop(
+        "__first"
+    )
+    steps = join_bounded(within, after, [key, "__day"], how="inner", null_safe=True)
+    steps = steps.select(key, time, F.coalesce("__next_in_day", "__after").alias(name))
     return join_bounded(df, steps, [key, time], null_safe=True)
 
 
@@ -104,13 +115,27 @@ def price_changes(df: DataFrame, key: str = KEY, time: str = TIME, price: str =
     """Consecutive distinct times of a key whose price differs.
 
     The price at a time is the greatest price among the key's rows at it.
+    Split by UTC day: the previous price is the one before within the day,
+    else the last price of the key's previous day with rows.
     """
-    at_time = df.groupBy(key, time).agg(F.max(price).alias("new_price"))
-    ascending = Window.partitionBy(key).orderBy(F.col(time))
-    with_previous = at_time.withColumn("old_price", F.lag("new_price").over(ascending)).withColumn(
-        "__first", F.lag(time).over(ascending).isNull()
+    at_time = df.groupBy(key, time).agg(F.max(price).alias("new_price")).withColumn("__day", utc_date(time))
+    in_day = Window.partitionBy(key, "__day").orderBy(F.col(time))
+    with_previous = at_time.withColumn("__prev_in_day", F.lag("new_price").over(in_day)).withColumn(
+        "__has_prev_in_day", F.lag(time).over(in_day).isNotNull()
+    )
+    lasts = at_time.groupBy(key, "__day").agg(F.max_by("new_price", time).alias("__last"))
+    previous_day = Window.partitionBy(key).orderBy("__day")
+    lasts = lasts.select(
+        key,
+        "__day",
+        F.lag("__last").over(previous_day).alias("__prev_day_price"),
+        F.lag("__day").over(previous_day).isNotNull().alias("__has_prev_day"),
     )
-    changed = with_previous.where(~F.col("__first") & (F.col("old_price") != F.col("new_price")))
+    steps = join_bounded(with_previous, lasts, [key, "__day"], how="inner", null_safe=True)
+    steps = steps.withColumn(
+        "old_price", F.when(F.col("__has_prev_in_day"), F.col("__prev_in_day")).otherwise(F.col("__prev_day_price"))
+    ).withColumn("__first", ~F.col("__has_prev_in_day") & ~F.col("__has_prev_day"))
+    changed = steps.where(~F.col("__first") & (F.col("old_price") != F.col("new_price")))
     return changed.select(
         key,
         F.col(time).alias("changed_at"),
