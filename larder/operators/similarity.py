@@ -42,7 +42,9 @@ def similar_pairs(
     distinct_sets = keyed.groupBy("__key").agg(F.first("__set").alias("__set"))
 
     hashes = bands * rows
-    lines = distinct_sets.select("__key", F.explode("__set").alias("__line"))
+    # Hashing is CPU work out of proportion to the bytes: one partition per core.
+    spread = distinct_sets.repartition(sets.sparkSession.sparkContext.defaultParallelism, "__key")
+    lines = spread.select("__key", F.explode("__set").alias("__line"))
     signatures = lines.groupBy("__key").agg(
         *[F.min(F.xxhash64(F.col("__line"), F.lit(seed))).alias(f"__m{seed}") for seed in range(hashes)]
     )

@@ -2,10 +2,10 @@
 
 "Does this recipe's ingredient text mention this catalogue name?" pairs every
 text with every pattern if done naively.  Instead each pattern is indexed by
-its first ``Q`` characters (a q-gram; shorter patterns by their whole text),
+its rarest ``Q``-character gram (shorter patterns by their whole text),
 every distinct text is cut into the distinct q-grams it contains, and the two
 are equi-joined on the gram: a text can only contain a pattern if it contains
-the pattern's first gram.  Each candidate pair is then verified with
+every gram of the pattern, its key included.  Each candidate pair is then verified with
 ``contains``.  All of it is joins and aggregations:
 
 * texts are matched once per distinct lower-cased text, so repeated rows and
@@ -27,21 +27,31 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import bounded
 
-# Length of the grams patterns are indexed by.
-Q = 3
+# Length of the key a pattern is indexed by; shorter patterns use their whole text.
+Q = 4
 
 
-def _grams(text: Column, length: int) -> Column:
-    """Distinct substrings of ``length`` characters of ``text`` (empty if shorter)."""
-    starts = F.sequence(F.lit(1), F.length(text) - F.lit(length - 1))
-    grams = F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, length)))
-    return F.when(F.length(text) >= length, grams).otherwise(F.array().cast("array<string>"))
+def _grams_at(texts: DataFrame, length: int) -> DataFrame:
+    """Every substring of ``length`` characters of each text, one row per
+    position (``h``, ``t``, ``__gram``).
+
+    Positions are generated and cut in one generated stage, so a text is not
+    copied per position."""
+    long_enough = texts.where(F.length("t") >= length)
+    starts = F.explode(F.sequence(F.lit(1), F.length("t") - F.lit(length - 1))).alias("__pos")
+    return long_enough.select("h", "t", starts).select("h", "t", F.substring("t", F.col("__pos"), length).alias("__gram"))
 
 
 def text_keys(texts: DataFrame, text: str) -> DataFrame:
-    """Distinct lower-cased non-NULL texts with their hash: columns ``h``, ``t``."""
-    lowered = texts.select(F.lower(F.col(text)).alias("t")).where(F.col("t").isNotNull()).distinct()
-    return lowered.withColumn("h", F.xxhash64("t"))
+    """Distinct lower-cased non-NULL texts with their hash: columns ``h``, ``t``.
+
+    Texts are spread by hash over one partition per core of the cluster:
+    cutting texts into grams is CPU work out of proportion to their bytes,
+    so size-based partition merging would leave too few tasks.
+    """
+    lowered = texts.select(F.lower(F.col(text)).alias("t")).where(F.col("t").isNotNull())
+    keyed = lowered.withColumn("h", F.xxhash64("t"))
+    return keyed.repartition(texts.sparkSession.sparkContext.defaultParallelism, "h").distinct()
 
 
 def with_text_key(rows: DataFrame, text: str) -> DataFrame:
@@ -49,29 +59,63 @@ def with_text_key(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("t", F.lower(F.col(text))).withColumn("h", F.xxhash64("t"))
 
 
-def substring_matches(texts: DataFrame, patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
-    """Pairs (``h``, ``t``, ``pattern_id``) of distinct texts and the patterns they contain.
+def pattern_index(patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
+    """Each pattern keyed by its rarest gram among all patterns.
 
-    ``texts`` has columns ``h`` and ``t`` (see ``text_keys``); ``patterns``
-    has ``pattern_id`` and the ``pattern`` text.  Empty and NULL patterns
-    match nothing.
+    Patterns of at least ``Q`` characters are keyed by the one of their
+    ``Q``-grams that the fewest patterns contain (then the earliest), so a
+    text gram shared by many patterns (a common first word) does not make
+    every one of them a candidate.  Shorter patterns are keyed by their whole
+    text.  Columns: ``pattern_id``, ``__p`` (lower-cased), ``__len``, ``__gram``.
     """
-    indexed = (
+    lowered = (
         patterns.select(pattern_id, F.lower(F.col(pattern)).alias("__p"))
         .where(F.col("__p").isNotNull() & (F.length("__p") > 0))
         .withColumn("__len", F.least(F.length("__p"), F.lit(Q)))
-        .withColumn("__gram", F.substring("__p", 1, Q))
     )
-    index, _ = bounded(indexed)
-    lengths = [r[0] for r in index.select("__len").distinct().collect()]
-    candidates = None
-    for length in sorted(lengths):
-        grams = texts.select("h", F.explode(_grams(F.col("t"), length)).alias("__gram"))
+    positions = F.explode(F.sequence(F.lit(1), F.length("__p") - F.lit(Q - 1))).alias("__pos")
+    grams = lowered.where(F.col("__len") == Q).select(pattern_id, "__p", positions).withColumn(
+        "__gram", F.substring("__p", F.col("__pos"), Q)
+    )
+    spread = grams.select(pattern_id, "__gram").distinct().groupBy("__gram").agg(F.count(F.lit(1)).alias("__shared"))
+    rarest = grams.join(spread, "__gram").groupBy(pattern_id, "__p").agg(
+        F.min_by("__gram", F.struct("__shared", "__pos")).alias("__gram")
+    )
+    long_keys = rarest.withColumn("__len", F.lit(Q))
+    short_keys = lowered.where(F.col("__len") < Q).withColumn("__gram", F.col("__p"))
+    return long_keys.select(pattern_id, "__p", "__len", "__gram").unionByName(
+        short_keys.select(pattern_id, "__p", "__len", "__gram")
+    )
+
+
+def substring_matches(texts: DataFrame, patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
+    """Pairs (``h``, ``t``, ``pattern_id``) of distinct texts and the patterns they contain.
+
+    ``texts`` has columns ``h`` and ``t`` (see ``text_keys``); ``patterns``
+    has ``pattern_id`` and the ``pattern`` text.  Empty and NULL patterns
+    match nothing.  When the pattern index is small enough to broadcast, the
+    gram lookup and the ``contains`` check run next to the text scan and
+    only verified pairs are shuffled; otherwise only (text hash, gram) pairs
+    are shuffled to meet the index, and candidates are verified after a
+    join back to the texts.
+    """
+    index, small = bounded(pattern_index(patterns, pattern_id, pattern))
+    lengths = sorted(r[0] for r in index.select("__len").distinct().collect())
+    found = []
+    for length in lengths:
         keyed = index.where(F.col("__len") == length).select(pattern_id, "__gram", "__p")
-        found = grams.join(keyed, "__gram").select("h", pattern_id, "__p")
-        candidates = found if candidates is None else candidates.unionByName(found)
-    if candidates is None:
-        return texts.select("h", "t").limit(0).withColumn(pattern_id, F.lit(None).cast(patterns.schema[pattern_id].dataType))
-    candidates = candidates.distinct()
-    verified = candidates.join(texts.select("h", "t"), "h").where(F.col("t").contains(F.col("__p")))
-    return verified.select("h", "t", pattern_id)
+        grams = _grams_at(texts, length)
+        if small:
+            hits = grams.join(keyed, "__gram").where(F.col("t").contains(F.col("__p")))
+            found.append(hits.select("h", "t", pattern_id))
+        else:
+            hits = grams.select("h", "__gram").join(keyed, "__gram").select("h", pattern_id, "__p").distinct()
+            checked = hits.join(texts.select("h", "t"), "h").where(F.col("t").contains(F.col("__p")))
+            found.append(checked.select("h", "t", pattern_id))
+    if not found:
+        empty = F.lit(None).cast(patterns.schema[pattern_id].dataType)
+        return texts.select("h", "t").limit(0).withColumn(pattern_id, empty)
+    matches = found[0]
+    for more in found[1:]:
+        matches = matches.unionByName(more)
+    return matches.distinct()
