@@ -5,12 +5,13 @@ Linking every pair of records that share a value would be quadratic in the
 size of a popular value, so ``star_edges`` links each record only to the
 smallest record id holding that value: as many edges as records.
 
-``connected_components`` then runs min-label propagation with pointer
-jumping: every round each node takes the smallest label among itself and its
-neighbours, then the label of its label.  Rounds are joins and aggregations
-over the edge and label tables; labels are checkpointed each round to keep
-the lineage short and to survive lost executors.  It stops when no label
-changes; each node ends labelled with the smallest id of its component.
+``component_labels`` contracts the graph.  In every round each node points to
+the neighbour that comes first in an order drawn anew for the round, pointers
+are followed one step further, and edges become edges between the nodes that
+are pointed to.  The random order shrinks any graph, long chains included, by a
+constant factor each round, so the rounds grow with the logarithm of the
+longest chain and need no limit.  Every round's pointers are checkpointed, which
+keeps the lineage short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import materialise
 
-MAX_ROUNDS = 64
-
 
 def star_edges(df: DataFrame, node: str, attribute: str) -> DataFrame:
     """Edges (src, dst) linking each node to the smallest node sharing a
@@ -32,33 +31,60 @@ def star_edges(df: DataFrame, node: str, attribute: str) -> DataFrame:
     return edges.select(F.col(node).alias("src"), F.col("__hub").alias("dst"))
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every node of the undirected ``edges`` (src, dst) as ``node``, with the
+    smallest node of its component as ``component``."""
+    left = materialise(_links(edges))
+    labels = None
+    round_number = 0
+    while not left.isEmpty():
+        parents = materialise(_parents(left, round_number))
+        left = materialise(
+            _links(
+                left.join(parents.toDF("src", "new_src"), "src")
+                .join(parents.toDF("dst", "new_dst"), "dst")
+                .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+            )
+        )
+        if labels is None:
+            labels = parents.toDF("node", "root")
+        else:
+            moved = labels.join(parents.toDF("root", "new_root"), "root", "left")
+            labels = materialise(moved.select("node", F.coalesce("new_root", "root").alias("root")))
+        round_number += 1
+    if labels is None:
+        return left.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "root").select("node", "component")
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different nodes, the smaller one first."""
+    return (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
+    )
+
+
+def _parents(links: DataFrame, round_number: int) -> DataFrame:
+    """Each node and the node it points to: (node, parent)."""
+
+    def place(node: str):
+        return F.struct(F.xxhash64(F.lit(round_number), F.col(node)), F.col(node))
+
+    both_ways = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    best = both_ways.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", place("dst")).alias("other"))
+    first = best.select("node", F.when(place("other") < place("node"), F.col("other")).otherwise(F.col("node")).alias("parent"))
+    further = first.toDF("parent", "grand")
+    return first.join(further, "parent").select("node", F.col("grand").alias("parent"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label every node of ``nodes`` (column ``node``) with the smallest node of
-    its component under the undirected ``edges`` (src, dst).  Output columns:
-    ``node`` and ``component``."""
-    both_ways = materialise(
-        edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
+    its component under the undirected ``edges`` (src, dst), itself if it has no
+    edge.  Output columns: ``node`` and ``component``."""
+    labels = component_labels(edges).withColumnRenamed("node", node)
+    return nodes.select(node).distinct().join(labels, node, "left").select(
+        node, F.coalesce("component", node).alias("component")
     )
-    labels = materialise(nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(MAX_ROUNDS):
-        # Smallest label among each node and its neighbours.
-        offered = both_ways.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        smallest = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: take the label of the label.
-        parents = smallest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = smallest.join(parents, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = materialise(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
