@@ -6,10 +6,11 @@ size of a popular value, so ``star_edges`` links each record only to the
 smallest record id holding that value: as many edges as records.
 
 ``component_labels`` contracts the graph.  In every round each node points to
-the neighbour that comes first in an order drawn anew for the round, pointers
-are followed one step further, and edges become edges between the nodes that
-are pointed to.  The random order shrinks any graph, long chains included, by a
-constant factor each round, so the rounds grow with the logarithm of the
+the neighbour that comes first, pointers are followed one step further, and
+edges become edges between the nodes that are pointed to.  The first round goes
+by the nodes' own order, which finishes stars around a smallest node at once.
+Later rounds draw a new order each: that shrinks any graph, long chains
+included, by a constant factor, so the rounds grow with the logarithm of the
 longest chain and need no limit.  Every round's pointers are checkpointed, which
 keeps the lineage short and survives lost executors.
 """
@@ -71,7 +72,8 @@ def _parents(links: DataFrame, round_number: int) -> DataFrame:
     """Each node and the node it points to: (node, parent)."""
 
     def place(node: str):
-        return F.struct(F.xxhash64(F.lit(round_number), F.col(node)), F.col(node))
+        drawn = [F.xxhash64(F.lit(round_number), F.col(node))] if round_number else []
+        return F.struct(*drawn, F.col(node))
 
     both_ways = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     best = both_ways.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", place("dst")).alias("other"))
