@@ -193,7 +193,7 @@ def _by_tile(members: DataFrame, work: Callable[[pa.Table], pa.RecordBatch | Non
         if held and (done := work(pa.Table.from_batches(held))) is not None:
             yield done
 
-    return members.repartition("tile").sortWithinPartitions("tile").mapInArrow(run, schema)
+    return members.repartition("tile").sortWithinPartitions("tile", "digest").mapInArrow(run, schema)
 
 
 def _pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

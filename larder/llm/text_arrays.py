@@ -89,21 +89,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes; equal in every task."""
+def hash_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, long: int = _LONG_WORD) -> np.ndarray:
+    """A 64-bit hash of each word's bytes; equal in every task.  Words of over ``long`` bytes take longer."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray(shape=(len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
     keep = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
     size = stops - starts
     hashes = mix(size.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    short = np.flatnonzero(size <= _LONG_WORD)
+    short = np.flatnonzero(size <= long)
     at = 0
     while len(short):
         part = eight[starts[short] + at] & keep[np.minimum(size[short] - at, 8)]
         hashes[short] = mix(hashes[short] ^ part) + np.uint64(0x9E3779B97F4A7C15)
         at += 8
         short = short[size[short] > at]
-    for k in np.flatnonzero(size > _LONG_WORD):
+    for k in np.flatnonzero(size > long):
         digest = hashlib.blake2b(data[starts[k] : stops[k]].tobytes(), digest_size=8).digest()
         hashes[k] = int.from_bytes(digest, "little")
     return hashes
