@@ -29,6 +29,10 @@ WHERE version_rank = 1
 """
 
 
+# Marks the tables that register_table made, and may point elsewhere.
+OWN_TABLE = "larder.registered"
+
+
 def _quote_path(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -36,14 +40,18 @@ def _quote_path(path: str) -> str:
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Make ``name`` a catalog table over the files at ``path`` (metadata only).
 
-    An existing table of that name is pointed at ``path``; no data is
-    written or removed.
+    A table that this function made before is pointed at ``path``; any other
+    table of that name is left alone and raises an error.  No data is written or
+    removed.
     """
     if spark.catalog.tableExists(name):
+        properties = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {ident(name)}").collect()}
+        if OWN_TABLE not in properties:
+            raise ValueError(f"the catalog has a table {name} that was made elsewhere")
         spark.sql(f"ALTER TABLE {ident(name)} SET LOCATION '{_quote_path(path)}'")
         spark.sql(f"REFRESH TABLE {ident(name)}")
     else:
-        spark.sql(f"CREATE TABLE {ident(name)} USING {fmt} LOCATION '{_quote_path(path)}'")
+        spark.sql(f"CREATE TABLE {ident(name)} USING {fmt} LOCATION '{_quote_path(path)}' TBLPROPERTIES ('{OWN_TABLE}' = 'true')")
 
 
 def create_latest_ingredients_view(

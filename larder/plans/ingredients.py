@@ -42,9 +42,9 @@ def _ingredient(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     """The newest live versions per name, through the persistent view
-    ``latest_ingredients`` over the catalog table ``ingredient``."""
-    register_table(spark, "ingredient", table_path(folder, "ingredient"))
-    return create_latest_ingredients_view(spark, source="ingredient", name="latest_ingredients")
+    ``latest_ingredients`` over a catalog table of the folder's files."""
+    register_table(spark, "larder_ingredient", table_path(folder, "ingredient"))
+    return create_latest_ingredients_view(spark, source="larder_ingredient", name="latest_ingredients")
 
 
 def latest_ingredients_frame(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +200,11 @@ def ingredient_price_anomalies(spark: SparkSession, folder: str, min_versions: i
     rows = live_rows(_ingredient(spark, folder)).where(F.col("price").isNotNull())
     rows = rows.select("id_ingredient", KEY, "price")
     stats = rows.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("__n"), F.avg("price").alias("name_mean"), F.stddev_pop("price").alias("name_stddev")
+        F.count(F.lit(1)).alias("__n"), F.avg("price").alias("name_mean"), F.stddev_pop("price").alias("name_stddev"),
+        (F.min("price") < F.max("price")).alias("__varied"),
     )
-    stats = stats.where(F.col("__n") >= min_versions).drop("__n")
+    # The mean of equal prices can be off by a rounding error, with a deviation of 0.
+    stats = stats.where((F.col("__n") >= min_versions) & F.col("__varied")).drop("__n", "__varied")
     joined = join_bounded(rows, stats, [KEY], how="inner", null_safe=True)
     return joined.where(F.abs(F.col("price") - F.col("name_mean")) > 3 * F.col("name_stddev"))
 

@@ -19,6 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from larder.sources.json_lines import single_json_object
+
+# The latest time, in milliseconds since 1970, that a timestamp can hold; its negative is the earliest.
+MAX_MILLIS = 9_223_372_036_854_775
+
 # Text fields of a recipe record, in table order (after recipe_id).
 TEXT_FIELDS = (
     "name",
@@ -99,7 +104,7 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     All input columns are kept.  Record columns are NULL on invalid lines.
     """
-    parsed = lines.withColumn("__v", F.try_parse_json(F.col(line)))
+    parsed = lines.withColumn("__v", single_json_object(F.col(line)))
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     oid = _field(v, "_id", "$oid")
@@ -107,7 +112,8 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     has_id = F.coalesce(
         (F.schema_of_variant(oid) == "STRING") & (F.try_variant_get(oid, "$", "string") != ""), F.lit(False)
     )
-    has_ts = F.coalesce(_is_integer(date), F.lit(False))
+    millis = F.try_variant_get(date, "$", "bigint")
+    has_ts = F.coalesce(_is_integer(date) & millis.between(-MAX_MILLIS, MAX_MILLIS), F.lit(False))
     reason = (
         F.when(~is_object, F.lit("malformed"))
         .when(~has_id, F.lit("missing_id"))
@@ -141,7 +147,7 @@ def quarantined_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def top_level_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per top-level field of each line that is a JSON object:
     ``field`` and its ``json_type``; other lines give no rows."""
-    v = F.try_parse_json(F.col(line))
+    v = single_json_object(F.col(line))
     fields = F.try_variant_get(v, "$", "map<string, variant>")
     exploded = lines.select(F.explode(fields).alias("field", "__value"))
     return exploded.select("field", json_type(F.col("__value")).alias("json_type"))

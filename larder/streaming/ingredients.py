@@ -30,6 +30,8 @@ DAILY_DDL = (
 def ingredient_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingredient rows stored as Parquet files under ``path``, read in file order."""
     reader = spark.readStream.schema(INGREDIENT_DDL).option("recursiveFileLookup", "true")
+    # By default, files more than a week older than the newest one are left out without notice.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
