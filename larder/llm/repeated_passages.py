@@ -35,7 +35,9 @@ from larder.sources.tables import read_table
 LENGTH = 200
 ANCHOR = 32
 _COVERED, _OPEN = 0, 1
-_STRETCH = "anchor long, stretch long, times int, key1 long, key2 long, start int, stop int, at int"
+# ``span`` holds start and stop, ``more`` the anchor's offset and how often the stretch was seen: narrow rows are
+# most of what is shuffled.
+_STRETCH = "anchor long, stretch long, key1 long, key2 long, span long, more int"
 
 
 def _stretches(texts: Texts, length: int, salt: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -85,6 +87,10 @@ def _batch(columns: list[np.ndarray], names: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.astype(kinds[t])) for c, (_, t) in zip(columns, fields, strict=True)], names=[f for f, _ in fields])
 
 
+def _span(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    return (start << 32) | stop
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -104,15 +110,15 @@ def _find_stretches(length: int):
                 base = texts.edges[row]
                 k1, k2 = (k[texts.first : texts.last] for k in keys)
                 yield _batch(
-                    [_signed(anchor[first]), _signed(stretch[first]), np.minimum(times, 2), k1[row[first]], k2[row[first]],
-                     (start - base)[first], (stop - base)[first], (at - base)[first]],
+                    [_signed(anchor[first]), _signed(stretch[first]), k1[row[first]], k2[row[first]],
+                     _span(start - base, stop - base)[first], (at - start)[first] * 4 + np.minimum(times, 2)],
                     _STRETCH,
                 )
                 again = times[which] > 1
                 if again.any():
                     own, begin, end = _merge(row[again], start[again], stop[again])
                     base = texts.edges[own]
-                    yield _batch([k1[own], k2[own], np.zeros(len(own)), k1[own], k2[own], begin - base, end - base, begin - base], _STRETCH)
+                    yield _batch([k1[own], k2[own], k1[own], k2[own], _span(begin - base, end - base), np.zeros(len(own))], _STRETCH)
 
     return run
 
@@ -124,8 +130,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def judged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts)
-        columns = [table[k].to_numpy() for k in range(8)]
-        anchor, stretch, times = columns[:3]
+        columns = [table[k].to_numpy() for k in range(6)]
+        anchor, stretch, times = columns[0], columns[1], columns[5] % 4
         real = times > 0
         same = (anchor[1:] == anchor[:-1]) & (stretch[1:] == stretch[:-1]) & real[1:] & real[:-1]
         first = np.append(True, ~same)
@@ -285,14 +291,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     found = texts.select("key1", "key2", "salt", "text").mapInArrow(_find_stretches(length), _STRETCH)
     ordered = found.repartition("anchor").sortWithinPartitions("anchor", "stretch")
     settled = materialise(ordered.mapInArrow(_settle, "state int, " + _STRETCH))
-    unsettled = settled.where(F.col("state") == _OPEN).select("anchor", "key1", "key2", "start", "stop", "at")
+    start, stop = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(0xFFFFFFFF).cast("int")
+    unsettled = settled.where(F.col("state") == _OPEN).select(
+        "anchor", "key1", "key2", start.alias("start"), stop.alias("stop"), (start + F.shiftright("more", 2)).alias("at")
+    )
     once = texts.groupBy("key1", "key2").agg(F.first("text").alias("text"))
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("stop") - F.col("start"))
     pieces = unsettled.join(once, ["key1", "key2"]).withColumn("piece", piece).drop("text")
     compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare(length), "key1 long, key2 long, start int, stop int"
     )
-    whole = settled.where(F.col("state") == _COVERED).select("key1", "key2", "start", "stop")
+    whole = settled.where(F.col("state") == _COVERED).select("key1", "key2", start.alias("start"), stop.alias("stop"))
     return whole.unionByName(compared)
 
 
@@ -315,8 +324,9 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
     rows = docs.withColumns({"__text": F.coalesce(F.col(text), F.lit(""))}).drop(*added)
     rows = rows.withColumns({f"__{k}": v for k, v in text_keys("__text").items()})
     texts = rows.select(F.col("__key1").alias("key1"), F.col("__key2").alias("key2"), F.lit(0).cast("long").alias("salt"), F.col("__text").alias("text"))
+    packed = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("stop").cast("long"))
     spans = repeated_spans(texts, length).groupBy(F.col("key1").alias("__key1"), F.col("key2").alias("__key2"))
-    joined = rows.join(spans.agg(F.collect_set(F.struct("start", "stop")).alias("__spans")), ["__key1", "__key2"], "left")
+    joined = rows.join(spans.agg(F.collect_set(packed).alias("__spans")), ["__key1", "__key2"], "left")
     source = joined.drop("__key1", "__key2").select(*[c for c in rows.columns if not c.startswith("__")], "__spans", "__text")
     schema = source.drop("__spans", "__text").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
 
@@ -326,7 +336,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
             for value, spans in zip(batch.column(batch.num_columns - 1), batch.column(batch.num_columns - 2), strict=True):
                 own = value.as_buffer().to_pybytes()
                 parts, at, n_spans = [], 0, 0
-                for start, stop in sorted((s["start"], s["stop"]) for s in spans.as_py() or []):
+                for start, stop in sorted(divmod(s, 1 << 32) for s in spans.as_py() or []):
                     n_spans += start > at or not n_spans
                     parts.append(own[at:start])
                     at = max(at, stop)
