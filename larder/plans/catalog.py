@@ -29,6 +29,17 @@ WHERE version_rank = 1
 """
 
 
+# The same with spellings that differ only in case or outer white space taken as one name.
+CASE_FOLDED_VIEW_SQL = r"""
+SELECT name_key, id_ingredient, ingredient_name, price, timestamp1 AS `timestamp`, deleted
+FROM (
+  SELECT *, rank() OVER (PARTITION BY name_key ORDER BY timestamp1 DESC NULLS LAST) AS version_rank
+  FROM (SELECT *, lower(regexp_replace(ingredient_name, r'(?U)^\s+|\s+$', '')) AS name_key FROM {source} WHERE deleted = 0)
+)
+WHERE version_rank = 1
+"""
+
+
 # Marks the tables that register_table made, and may point elsewhere.
 OWN_TABLE = "larder.registered"
 
@@ -55,11 +66,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
 
 def create_latest_ingredients_view(
-    spark: SparkSession, source: str = "ingredient", name: str = "latest_ingredients", temporary: bool = False
+    spark: SparkSession, source: str = "ingredient", name: str = "latest_ingredients", temporary: bool = False,
+    definition: str = LATEST_INGREDIENTS_VIEW_SQL,
 ) -> DataFrame:
     """Define the view of the newest live versions per ingredient name."""
     kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    body = LATEST_INGREDIENTS_VIEW_SQL.format(source=ident(source))
+    body = definition.format(source=ident(source))
     spark.sql(f"CREATE OR REPLACE {kind} {ident(name)} AS {body}")
     return spark.table(name)
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from larder.functions.difficulty import GRAMMARS, LABELS
 from larder.functions.sql_functions import DIFFICULTY_FUNCTION, register_functions
+from larder.functions.times import utc_date
 from larder.operators.labels import (
     DEFAULT_KEYWORD,
     filter_keyword,
@@ -141,6 +142,13 @@ def difficulty_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.groupBy("source", "difficulty").agg(F.count(F.lit(1)).alias("recipes"))
 
 
+def recipe_difficulty_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Beef recipes per UTC month of their crawl and unit-reading label."""
+    recipes = read_table(spark, folder, "recipes").select("ts", "ingredients", "prepTime", "cookTime")
+    month = F.trunc(utc_date("ts"), "month").alias("month")
+    return label_keyword_recipes(recipes).groupBy(month, "difficulty").agg(F.count(F.lit(1)).alias("recipes"))
+
+
 def unparseable_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Duration texts that are not NULL but that the unit reading cannot read."""
     recipes = read_table(spark, folder, "recipes").select("recipe_id", "prepTime", "cookTime")
@@ -278,6 +286,12 @@ SOURCE_LABEL_COUNTS_SQL = (
     f"FROM recipes WHERE {_BEEF} GROUP BY ALL"
 )
 
+MONTH_LABEL_COUNTS_SQL = (
+    "SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, "
+    f"{_duck_unit_label('cookTime', 'prepTime')} AS difficulty, count(*)::BIGINT AS recipes "
+    f"FROM recipes WHERE {_BEEF} GROUP BY ALL"
+)
+
 UNREADABLE_DURATIONS_SQL = (
     "SELECT recipe_id, column_name, value FROM ("
     f"SELECT recipe_id, 'prepTime' AS column_name, prepTime AS value, {_duck_unit_minutes('prepTime')} AS m FROM recipes "

@@ -26,7 +26,7 @@ from larder.operators.versions import (
     with_next_time,
     with_version_rank,
 )
-from larder.plans.catalog import create_latest_ingredients_view, refresh_materialized, register_table
+from larder.plans.catalog import CASE_FOLDED_VIEW_SQL, create_latest_ingredients_view, refresh_materialized, register_table
 from larder.session import scratch_path
 from larder.sources.tables import read_table, table_path
 
@@ -47,6 +47,14 @@ def latest_ingredients(spark: SparkSession, folder: str) -> DataFrame:
     return create_latest_ingredients_view(spark, source="larder_ingredient", name="latest_ingredients")
 
 
+def latest_ingredients_case_folded(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest live versions with case and outer white space of names ignored,
+    through the persistent view ``latest_ingredients_case_folded``."""
+    register_table(spark, "larder_ingredient", table_path(folder, "ingredient"))
+    name = "latest_ingredients_case_folded"
+    return create_latest_ingredients_view(spark, "larder_ingredient", name, definition=CASE_FOLDED_VIEW_SQL)
+
+
 def latest_ingredients_frame(spark: SparkSession, folder: str) -> DataFrame:
     """The same rows as ``latest_ingredients`` through the DataFrame API."""
     return latest_live_versions(_ingredient(spark, folder))
@@ -246,6 +254,13 @@ WHERE deleted = 0 AND NOT EXISTS (
     AND (b.timestamp1 > a.timestamp1 OR (a.timestamp1 IS NULL AND b.timestamp1 IS NOT NULL)))
 """
 
+CASE_FOLDED_VERSIONS_SQL = r"""
+SELECT name_key, id_ingredient, ingredient_name, price, timestamp1 AS "timestamp", deleted FROM (
+  SELECT *, rank() OVER (PARTITION BY name_key ORDER BY timestamp1 DESC NULLS LAST) AS k
+  FROM (SELECT *, lower(regexp_replace(ingredient_name, '^\s+|\s+$', '', 'g')) AS name_key FROM ingredient WHERE deleted = 0))
+WHERE k = 1
+"""
+
 LIVE_VERSION_RANKS_SQL = f"""
 SELECT a.*, CAST(1 + (SELECT count(*) FROM ingredient b WHERE b.deleted = 0 AND {_SAME_NAME}
     AND (b.timestamp1 > a.timestamp1 OR (a.timestamp1 IS NULL AND b.timestamp1 IS NOT NULL))) AS INTEGER) AS version_rank

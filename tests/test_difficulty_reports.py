@@ -17,6 +17,7 @@ CASES = [
     (plans.grammar_disagreements, plans.LABEL_DISAGREEMENTS_SQL),
     (plans.difficulty_counts, plans.LABEL_COUNTS_SQL),
     (plans.difficulty_by_source, plans.SOURCE_LABEL_COUNTS_SQL),
+    (plans.recipe_difficulty_by_month, plans.MONTH_LABEL_COUNTS_SQL),
     (plans.unparseable_durations, plans.UNREADABLE_DURATIONS_SQL),
     (plans.difficulty_sql_function, plans.ALL_RECIPES_LABEL_SQL),
 ]

@@ -12,6 +12,7 @@ from .compare import assert_same_rows, duck_rows
 CASES = [
     (plans.latest_ingredients, plans.NEWEST_LIVE_VERSIONS_SQL),
     (plans.latest_ingredients_frame, plans.NEWEST_LIVE_VERSIONS_SQL),
+    (plans.latest_ingredients_case_folded, plans.CASE_FOLDED_VERSIONS_SQL),
     (plans.latest_ingredients_materialized, plans.NEWEST_LIVE_VERSIONS_SQL),
     (plans.ingredient_version_rank, plans.LIVE_VERSION_RANKS_SQL),
     (plans.latest_ingredients_asof, plans.NEWEST_LIVE_VERSIONS_AT_2023_SQL),
