@@ -109,6 +109,19 @@ def _step_terms(steps: Steps) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(steps.starts)), np.diff(np.append(steps.starts, len(steps.terms)))), steps.terms
 
 
+def _step_sums(steps: Steps, table: np.ndarray) -> np.ndarray:
+    """For each step, the sum of its terms' rows of ``table``, added word by word for all steps at once."""
+    sizes = np.diff(np.append(steps.starts, len(steps.terms)))
+    out = table[steps.terms[steps.starts]]
+    for k in range(1, STEP_WORDS):
+        longer = np.flatnonzero(sizes > k)
+        if len(longer) == len(out):
+            out += table[steps.terms[steps.starts + k]]
+        else:
+            out[longer] += table[steps.terms[steps.starts[longer] + k]]
+    return out
+
+
 def _frequencies(steps: Steps) -> np.ndarray:
     owner, terms = _step_terms(steps)
     distinct = np.unique(owner * TERMS + terms) % TERMS
@@ -125,7 +138,7 @@ def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     def image_of(steps: Steps) -> np.ndarray:
         owner, terms = _step_terms(steps)
-        seen = np.add.reduceat(weighted[terms], steps.starts, axis=0)  # A W
+        seen = _step_sums(steps, weighted)  # A W
         return np.stack([np.bincount(terms, seen[owner, k], TERMS) for k in range(DOMINANT + SPARE)], axis=1)
 
     image = weight[:, None] * _summed(docs, text, DOMINANT + SPARE, image_of)  # A' A W
@@ -188,7 +201,7 @@ def _cut(values: np.ndarray, starts: np.ndarray, stops: np.ndarray, pad: int) ->
 
 def _search(steps: Steps, terms: np.ndarray, items: Items) -> dict[int, dict[int, float]]:
     """For each row with benchmark items: their indices and the share of their words found."""
-    single = np.add.reduceat(terms[steps.terms], steps.starts, axis=0)
+    single = _step_sums(steps, terms)
     last = np.repeat(steps.rows[1:], np.diff(steps.rows))
     row = np.repeat(np.arange(len(steps.rows) - 1), np.diff(steps.rows))
     windows, found = single.copy(), []
