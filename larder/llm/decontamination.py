@@ -104,14 +104,14 @@ def _summed(docs: DataFrame, text: str, width: int, work) -> np.ndarray:
     return out
 
 
-def _step_terms(steps: Steps) -> tuple[np.ndarray, np.ndarray]:
-    """Step and term of each word."""
-    return np.repeat(np.arange(len(steps.starts)), np.diff(np.append(steps.starts, len(steps.terms)))), steps.terms
+def _sizes(steps: Steps) -> np.ndarray:
+    """Words in each step."""
+    return np.diff(np.append(steps.starts, len(steps.terms)))
 
 
 def _step_sums(steps: Steps, table: np.ndarray) -> np.ndarray:
     """For each step, the sum of its terms' rows of ``table``, added word by word for all steps at once."""
-    sizes = np.diff(np.append(steps.starts, len(steps.terms)))
+    sizes = _sizes(steps)
     out = table[steps.terms[steps.starts]]
     for k in range(1, STEP_WORDS):
         longer = np.flatnonzero(sizes > k)
@@ -123,9 +123,13 @@ def _step_sums(steps: Steps, table: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(steps: Steps) -> np.ndarray:
-    owner, terms = _step_terms(steps)
-    distinct = np.unique(owner * TERMS + terms) % TERMS
-    return np.bincount(distinct, minlength=TERMS).reshape(-1, 1)
+    """How many steps hold each term."""
+    ordered = np.full((len(steps.starts), STEP_WORDS), TERMS, dtype=np.uint16)
+    ordered[np.arange(STEP_WORDS) < _sizes(steps)[:, None]] = steps.terms
+    ordered.sort(axis=1)
+    new = np.ones(ordered.shape, dtype=bool)
+    new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    return np.bincount(ordered[new], minlength=TERMS + 1)[:TERMS].reshape(-1, 1)
 
 
 def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -137,9 +141,8 @@ def latent_terms(docs: DataFrame, text: str = "text") -> np.ndarray:
     weighted = (weight[:, None] * probe).astype(np.float32)
 
     def image_of(steps: Steps) -> np.ndarray:
-        owner, terms = _step_terms(steps)
-        seen = _step_sums(steps, weighted)  # A W
-        return np.stack([np.bincount(terms, seen[owner, k], TERMS) for k in range(DOMINANT + SPARE)], axis=1)
+        sizes, seen = _sizes(steps), np.ascontiguousarray(_step_sums(steps, weighted).T)  # A W
+        return np.stack([np.bincount(steps.terms, np.repeat(column, sizes), TERMS) for column in seen], axis=1)
 
     image = weight[:, None] * _summed(docs, text, DOMINANT + SPARE, image_of)  # A' A W
     basis, _ = np.linalg.qr(image)
