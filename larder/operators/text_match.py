@@ -37,6 +37,8 @@ def _grams_at(texts: DataFrame, length: int) -> DataFrame:
 
     Positions are generated and cut in one generated stage, so a text is not
     copied per position."""
+    if not length:
+        return texts.select("h", "t", F.lit("").alias("__gram"))
     long_enough = texts.where(F.length("t") >= length)
     starts = F.explode(F.sequence(F.lit(1), F.length("t") - F.lit(length - 1))).alias("__pos")
     return long_enough.select("h", "t", starts).select("h", "t", F.substring("t", F.col("__pos"), length).alias("__gram"))
@@ -70,7 +72,7 @@ def pattern_index(patterns: DataFrame, pattern_id: str, pattern: str) -> DataFra
     """
     lowered = (
         patterns.select(pattern_id, F.lower(F.col(pattern)).alias("__p"))
-        .where(F.col("__p").isNotNull() & (F.length("__p") > 0))
+        .where(F.col("__p").isNotNull())
         .withColumn("__len", F.least(F.length("__p"), F.lit(Q)))
     )
     positions = F.explode(F.sequence(F.lit(1), F.length("__p") - F.lit(Q - 1))).alias("__pos")
@@ -92,8 +94,8 @@ def substring_matches(texts: DataFrame, patterns: DataFrame, pattern_id: str, pa
     """Pairs (``h``, ``t``, ``pattern_id``) of distinct texts and the patterns they contain.
 
     ``texts`` has columns ``h`` and ``t`` (see ``text_keys``); ``patterns``
-    has ``pattern_id`` and the ``pattern`` text.  Empty and NULL patterns
-    match nothing.  When the pattern index is small enough to broadcast, the
+    has ``pattern_id`` and the ``pattern`` text.  NULL patterns match
+    nothing, the empty one every text.  When the pattern index is small enough to broadcast, the
     gram lookup and the ``contains`` check run next to the text scan and
     only verified pairs are shuffled; otherwise only (text hash, gram) pairs
     are shuffled to meet the index, and candidates are verified after a

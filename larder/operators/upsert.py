@@ -30,33 +30,21 @@ def newest_per_key(
     return df.groupBy(key).agg(winner).select(key, *[F.col(f"__winner.{c}").alias(c) for c in columns])
 
 
-# Priority of a candidate's origin on equal times: incoming feed records win.
-ORIGIN_PRIORITY = {"loaded": 0, "feed": 1}
+# Where and when a merged record arrived, in the order that settles equal times; NULL for loaded records.
+ARRIVAL = ("arrived_at", "file_name", "line_no")
 
 
-def merge_records(
-    stored: DataFrame,
-    incoming: DataFrame,
-    key: str,
-    fields: list[str],
-    time: str = "ts",
-    arrival: tuple[str, ...] = ("arrived_at", "file_name", "line_no"),
-) -> DataFrame:
-    """Current record per key from stored rows (with an ``origin`` column)
-    and incoming feed rows (with the ``arrival`` columns).
+def merge_records(stored: DataFrame, incoming: DataFrame, key: str, fields: list[str], time: str = "ts") -> DataFrame:
+    """Current record per key from stored rows (with an ``origin`` column) and
+    incoming feed rows (with the ``ARRIVAL`` columns).
 
     Winner: greatest ``time``; on equal times a feed record beats a loaded
     one, and among feed records the later arrival (then file, then line)
-    wins.  Stored rows carry no arrival, so an equal incoming record wins
-    over its own stored copy, which keeps a second merge unchanged.
+    wins.  The result keeps ``origin`` and the arrival columns and can be the
+    next merge's ``stored``, so replaying any earlier drop changes nothing.
     """
-    priority = F.when(F.col("origin") == "feed", F.lit(ORIGIN_PRIORITY["feed"])).otherwise(
-        F.lit(ORIGIN_PRIORITY["loaded"])
-    )
-    stored_side = stored.select(
-        key, *fields, "origin", *[F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in arrival]
-    )
-    incoming_side = incoming.select(key, *fields, F.lit("feed").alias("origin"), *arrival)
-    candidates = stored_side.unionByName(incoming_side).withColumn("__priority", priority)
-    order = [time, "__priority", *arrival]
-    return newest_per_key(candidates, key, order, columns=[*fields, "origin"])
+    missing = {c: F.lit(None).cast(incoming.schema[c].dataType) for c in ARRIVAL if c not in stored.columns}
+    columns = [key, *fields, "origin", *ARRIVAL]
+    candidates = stored.withColumns(missing).select(columns)
+    candidates = candidates.unionByName(incoming.withColumn("origin", F.lit("feed")).select(columns))
+    return newest_per_key(candidates, key, [F.col(time), F.col("origin") == "feed", *ARRIVAL])

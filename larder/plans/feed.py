@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from larder.functions.difficulty import difficulty
 from larder.functions.times import utc_date, utc_date_start
-from larder.operators.upsert import merge_records, newest_per_key
+from larder.operators.upsert import ARRIVAL, merge_records, newest_per_key
 from larder.plans.catalog import refresh_materialized
 from larder.session import scratch_path
 from larder.sources.recipe_feed import (
@@ -66,12 +66,10 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, table: str, quarantine: s
 
 
 def recipe_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed recipe rows from the valid drop lines, loaded twice to show reruns add nothing."""
+    """Typed recipe rows from the valid drop lines, appended to a Parquet table."""
     root = scratch_path(spark, "recipe-feed-ingest")
     table, quarantine = posixpath.join(root, "recipes"), posixpath.join(root, "quarantine")
-    lines = _feed(spark, folder)
-    ingest_feed(spark, lines, table, quarantine)
-    return ingest_feed(spark, lines, table, quarantine)
+    return ingest_feed(spark, _feed(spark, folder), table, quarantine)
 
 
 def recipe_feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +97,8 @@ def recipe_feed_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loaded_records(recipes: DataFrame) -> DataFrame:
-    """The stored recipe table as merge candidates (identical copies once)."""
-    return recipes.select(*RECORD_FIELDS).distinct().withColumn("origin", F.lit("loaded"))
+    """The stored recipe table as merge candidates; the merge keeps one of identical copies."""
+    return recipes.select(*RECORD_FIELDS).withColumn("origin", F.lit("loaded"))
 
 
 def upsert_recipes(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -109,16 +107,45 @@ def upsert_recipes(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def recipe_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The recipe table with the drops merged in, stored as a new version.
+    """The recipe table with the drops merged in, stored as a new version."""
+    merged = upsert_recipes(loaded_records(read_table(spark, folder, "recipes")), _feed(spark, folder))
+    stored = refresh_materialized(spark, merged, scratch_path(spark, "recipe-feed-upsert"), "recipes_current")
+    return stored.drop(*ARRIVAL)
 
-    The merge runs twice against the stored result to show it is repeatable.
+
+def upsert_changes(recipes: DataFrame, lines: DataFrame) -> DataFrame:
+    """What merging the drops line by line, in order of arrival, changes: one row per change.
+
+    A record replaces its id's current one unless that has a greater ``ts``.
+    The current record is thus the greatest by time, then arrival, of all
+    earlier ones: a running maximum.  Records equal to the current one change
+    nothing.
     """
-    root = scratch_path(spark, "recipe-feed-upsert")
-    lines = _feed(spark, folder)
-    first = refresh_materialized(
-        spark, upsert_recipes(loaded_records(read_table(spark, folder, "recipes")), lines), root, "recipes_current"
-    )
-    return refresh_materialized(spark, upsert_recipes(first, lines), root, "recipes_current")
+    loaded = newest_per_key(loaded_records(recipes), "recipe_id", ["ts"], [*MERGE_FIELDS, "origin"])
+    records = loaded.unionByName(typed_records(lines).withColumn("origin", F.lit("feed")), allowMissingColumns=True)
+    arrival = Window.partitionBy("recipe_id").orderBy(*[F.col(c).asc_nulls_first() for c in ARRIVAL])
+    record = F.struct(*MERGE_FIELDS)
+    ranked = F.struct("ts", *ARRIVAL, record.alias("record"))
+    earlier = arrival.rowsBetween(Window.unboundedPreceding, -1)
+    merged = records.select("*", record.alias("new"), F.max(ranked).over(earlier)["record"].alias("old"))
+    replaces = F.col("old").isNull() | (F.col("new.ts") >= F.col("old.ts"))
+    changes = merged.where((F.col("origin") == "feed") & replaces & ~F.col("new").eqNullSafe(F.col("old")))
+    sides = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("ts", "prepTime", "cookTime") for side in ("old", "new")]
+    flat = changes.select("recipe_id", "file_name", "line_no", "arrived_at", *sides)
+    old = F.when(F.col("old_ts").isNotNull(), difficulty("old_cookTime", "old_prepTime"))
+    return flat.withColumns({"old_difficulty": old, "new_difficulty": difficulty("new_cookTime", "new_prepTime")})
+
+
+def record_upsert_changes(spark: SparkSession, recipes: DataFrame, lines: DataFrame, trail: str) -> DataFrame:
+    """Add the changes that ``trail`` lacks to it; merging the same drops again adds none."""
+    _append_new_files(spark, upsert_changes(recipes, lines), trail)
+    return spark.read.parquet(trail)
+
+
+def feed_upsert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change a recipe went through as the drops were merged, with old and new values."""
+    recipes, lines = read_table(spark, folder, "recipes"), _feed(spark, folder)
+    return record_upsert_changes(spark, recipes, lines, scratch_path(spark, "upsert-history"))
 
 
 def recipe_difficulty_changes(spark: SparkSession, folder: str) -> DataFrame:

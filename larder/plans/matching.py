@@ -3,7 +3,8 @@
 The beef filter of the difficulty job generalised: search keywords from
 ``search_terms`` and ingredient names from the latest catalogue prices are
 matched against every recipe's ingredient text (lower-cased substring, no
-word boundary) with the q-gram join of ``larder.operators.text_match``.
+word boundary).  The few keywords are looked for next to the scan, the growing
+catalogue with the q-gram join of ``larder.operators.text_match``.
 """
 
 from __future__ import annotations
@@ -23,35 +24,29 @@ def _terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.where(F.col("term").isNotNull() & (F.col("term") != ""))
 
 
-def _recipe_matches(recipes: DataFrame, patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
-    texts = materialise(text_keys(recipes, "ingredients"))
-    return substring_matches(texts, patterns, pattern_id, pattern)
+def _with_terms(recipes: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row per recipe row and keyword that its ingredient text mentions.
+
+    The keyword table is a short, fixed list that every task looks through next
+    to the scan, so no recipe text is shuffled.
+    """
+    lowered = recipes.withColumn("ingredients", F.lower("ingredients"))
+    return lowered.join(F.broadcast(terms), F.col("ingredients").contains(F.lower("term")))
 
 
 def term_difficulty_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Recipe rows per search keyword and unit-reading difficulty label."""
-    recipes = read_table(spark, folder, "recipes").select("ingredients", "prepTime", "cookTime")
-    terms = _terms(spark, folder).select("term_id", "term")
-    # Rows collapse to (text, label) counts before meeting the matches.
-    labelled = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull())
-    counts = labelled.groupBy("h", "t", difficulty("cookTime", "prepTime").alias("difficulty")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    matches = _recipe_matches(recipes, terms, "term_id", "term")
-    joined = counts.join(matches, ["h", "t"])
-    per_term = joined.groupBy("term_id", "difficulty").agg(F.sum("n").alias("recipes"))
-    return join_bounded(per_term, terms, ["term_id"], how="inner").select("term_id", "term", "difficulty", "recipes")
+    recipes = read_table(spark, folder, "recipes")
+    labelled = recipes.select("ingredients", difficulty("cookTime", "prepTime").alias("difficulty"))
+    matches = _with_terms(labelled, _terms(spark, folder).select("term_id", "term"))
+    return matches.groupBy("term_id", "term", "difficulty").agg(F.count(F.lit(1)).alias("recipes"))
 
 
 def recipe_term_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each (recipe id, search keyword) where some row of the recipe mentions the keyword."""
     recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients")
-    terms = _terms(spark, folder).select("term_id", "term", "category")
-    ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", "h", "t").distinct()
-    matches = _recipe_matches(recipes, terms, "term_id", "term")
-    pairs = ids.join(matches, ["h", "t"]).select("recipe_id", "term_id").distinct()
-    tagged = join_bounded(pairs, terms.select("term_id", "category"), ["term_id"], how="inner")
-    return tagged.select("recipe_id", "term_id", "category")
+    matches = _with_terms(recipes, _terms(spark, folder).select("term_id", "term", "category"))
+    return matches.select("recipe_id", "term_id", "category").distinct()
 
 
 def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +59,8 @@ def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def _recipe_name_pairs(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
     recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients")
     ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", "h", "t").distinct()
-    matches = _recipe_matches(recipes, names, "ingredient_name", "ingredient_name")
+    texts = materialise(text_keys(recipes, "ingredients"))
+    matches = substring_matches(texts, names, "ingredient_name", "ingredient_name")
     return ids.join(matches, ["h", "t"]).select("recipe_id", "ingredient_name").distinct()
 
 

@@ -2,10 +2,10 @@
 
 Rows often arrive after newer versions of their name (late rows).  Neither
 job uses a watermark, because no row may be dropped for lateness: the kept
-state is the result table itself, stored with ``larder.streaming.versioned``
-and rebuilt per micro-batch from the previous version and the batch, with
-the batch first reduced the same way (newest rows per name, or per-day
-partial sums), so a hot name costs one partial row per task.
+state is the result table itself, stored with ``larder.streaming.versioned``.
+Each micro-batch is first reduced the same way (newest rows per name, or per-day
+partial sums), so a hot name costs one partial row per task, and then merged
+into the parts of the table that it touches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.times import utc_date
 from larder.operators.versions import latest_live_versions, latest_versions
-from larder.streaming.versioned import commit_version, previous_version
+from larder.streaming.versioned import key_part, merge_batch
 
 INGREDIENT_DDL = (
     "id_ingredient bigint, ingredient_name string, price double, timestamp1 timestamp, deleted int, loaded_at timestamp"
@@ -53,10 +53,10 @@ def start_latest_ingredients(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = previous_version(session, table, batch_id, session.createDataFrame([], LATEST_DDL))
-        combined = current.unionByName(latest_live_versions(batch))
-        commit_version(session, latest_versions(combined, time="timestamp"), table, batch_id)
+        merge_batch(
+            latest_live_versions(batch), table, batch_id, LATEST_DDL, key_part("ingredient_name"),
+            lambda current, changes: latest_versions(current.unionByName(changes), time="timestamp"),
+        )
 
     return _start(rows, merge, checkpoint, trigger)
 
@@ -77,16 +77,16 @@ def start_daily_prices(
 ) -> StreamingQuery:
     """Keep daily price figures per name current in ``table``; late rows revise their day."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = previous_version(session, table, batch_id, session.createDataFrame([], DAILY_DDL))
-        combined = current.unionByName(daily_price_sums(batch)).groupBy("ingredient_name", "day").agg(
+    def add(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return current.unionByName(changes).groupBy("ingredient_name", "day").agg(
             F.sum("versions").alias("versions"),
             F.sum("price_sum").alias("price_sum"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
         )
-        commit_version(session, combined, table, batch_id)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(daily_price_sums(batch), table, batch_id, DAILY_DDL, F.date_format("day", "yyyy-MM"), add)
 
     return _start(rows, merge, checkpoint, trigger)
 

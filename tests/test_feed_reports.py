@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.upsert import newest_per_key
 from larder.plans import feed as plans
 
 from .compare import assert_same_rows, duck_rows
@@ -110,3 +112,80 @@ def test_difficulty_changes_only_list_changes(spark, sf001):
     changes = plans.recipe_difficulty_changes(spark, sf001)
     assert changes.where(F.col("old_difficulty") == F.col("new_difficulty")).count() == 0
     assert changes.count() == changes.select("recipe_id").distinct().count()
+
+
+# Made-up drop lines and recipes: (recipe id, milliseconds, cooking time, arrival day, file, line).
+def _lines(spark, rows):
+    made = [
+        (name, number, json.dumps({"_id": {"$oid": key}, "ts": {"$date": ms}, "cookTime": cook}), datetime(2024, 1, day))
+        for key, ms, cook, day, name, number in rows
+    ]
+    return spark.createDataFrame(made, "file_name string, line_no int, line string, arrived_at timestamp")
+
+
+def _recipes(spark, rows):
+    text = {name: None for name in plans.MERGE_FIELDS if name != "ts"}
+    made = [{**text, "recipe_id": key, "cookTime": cook, "ts": datetime.fromtimestamp(ms / 1000)} for key, ms, cook in rows]
+    schema = ", ".join(f"{name} {'timestamp' if name == 'ts' else 'string'}" for name in plans.RECORD_FIELDS)
+    return spark.createDataFrame(made, schema)
+
+
+DROPS = [
+    ("newer", 3000, "PT2H", 1, "a", 1),
+    ("older", 1000, "PT2H", 1, "a", 2),
+    ("tie-loaded", 2000, "PT2H", 1, "a", 3),
+    ("tie-arrival", 2000, "PT1H", 1, "b", 1),
+    ("tie-arrival", 2000, "PT2H", 2, "a", 4),
+    ("tie-file", 2000, "PT2H", 1, "b", 2),
+    ("tie-file", 2000, "PT1H", 1, "a", 5),
+    ("tie-line", 2000, "PT1H", 1, "a", 6),
+    ("tie-line", 2000, "PT2H", 1, "a", 7),
+    ("new", 1000, "PT2H", 1, "a", 8),
+]
+STORED = [(key, 2000, "PT10M") for key in ("newer", "older", "tie-loaded", "tie-arrival", "tie-file", "tie-line", "alone")]
+
+
+def test_upsert_winner_of_every_tie_and_replays(spark):
+    stored = plans.loaded_records(_recipes(spark, STORED + STORED[:1]))
+    merged = plans.upsert_recipes(stored, _lines(spark, DROPS))
+    assert {r.recipe_id: r.cookTime for r in merged.collect()} == {
+        "older": "PT10M", "alone": "PT10M",
+        **dict.fromkeys(["newer", "tie-loaded", "tie-arrival", "tie-file", "tie-line", "new"], "PT2H"),
+    }
+    for part in (DROPS, DROPS[:4], DROPS[6:8]):  # replaying all drops, or early ones alone, changes nothing
+        again = plans.upsert_recipes(merged, _lines(spark, part))
+        assert sorted(again.collect(), key=str) == sorted(merged.collect(), key=str)
+
+
+def test_upsert_history_lists_each_change_once(spark, tmp_path):
+    recipes = _recipes(spark, STORED + STORED[:1])
+    replay = [("newer", 3000, "PT2H", 3, "c", 1), ("older", 1000, "PT3H", 3, "c", 2)]
+    lines = _lines(spark, DROPS + replay)
+    for _ in range(2):
+        trail = plans.record_upsert_changes(spark, recipes, lines, str(tmp_path / "trail"))
+        got = sorted((r.recipe_id, r.file_name, r.line_no, r.old_difficulty, r.new_cookTime) for r in trail.collect())
+        assert got == [
+            ("new", "a", 8, None, "PT2H"),
+            ("newer", "a", 1, "Unknown", "PT2H"),
+            ("tie-arrival", "a", 4, "Unknown", "PT2H"),
+            ("tie-arrival", "b", 1, "Unknown", "PT1H"),
+            ("tie-file", "a", 5, "Unknown", "PT1H"),
+            ("tie-file", "b", 2, "Unknown", "PT2H"),
+            ("tie-line", "a", 6, "Unknown", "PT1H"),
+            ("tie-line", "a", 7, "Unknown", "PT2H"),
+            ("tie-loaded", "a", 3, "Unknown", "PT2H"),
+        ]
+
+
+def test_upsert_history_ends_in_the_merged_table(spark, sf001):
+    last = newest_per_key(plans.feed_upsert_history(spark, sf001), "recipe_id", ["arrived_at", "file_name", "line_no"])
+    both = last.join(plans.recipe_feed_upsert(spark, sf001), "recipe_id", "left")
+    same = F.col("ts").eqNullSafe(F.col("new_ts")) & F.col("cookTime").eqNullSafe(F.col("new_cookTime"))
+    assert both.count() > 0 and both.where(~same).isEmpty()
+
+
+def test_ingesting_the_same_files_again_adds_nothing(spark, tmp_path):
+    lines = _lines(spark, DROPS)
+    for _ in range(2):
+        table = plans.ingest_feed(spark, lines, str(tmp_path / "recipes"), str(tmp_path / "quarantine"))
+        assert table.count() == len(DROPS)

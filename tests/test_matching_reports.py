@@ -39,7 +39,7 @@ def test_short_and_odd_patterns(spark):
     expected = sorted(
         (t.lower(), i)
         for (t,) in [("Beefsteak tomato",), ("BEEF stock",), ("Bœuf bourguignon",), ("salt\nunsalted butter",), ("",)]
-        for i, p in [(1, "beef"), (2, "b"), (3, "ef s"), (4, "salt"), (5, "Bœuf"), (8, "oo")]
+        for i, p in [(1, "beef"), (2, "b"), (3, "ef s"), (4, "salt"), (5, "Bœuf"), (6, ""), (8, "oo")]
         if p.lower() in t.lower()
     )
     assert found == expected
