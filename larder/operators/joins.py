@@ -4,8 +4,8 @@ A per-key summary (prices per name, ranks per distinct time) is usually tiny
 next to the rows it is joined back to, but nothing bounds it in advance.
 ``join_bounded`` first materialises the small side into the shared
 checkpoint folder (which also cuts its lineage, so a lost executor does not
-recompute it), counts it, and broadcasts it only when the count is within
-``max_broadcast_rows``.  Beyond that it falls back to a shuffle join, where
+recompute it), adds up its size, and broadcasts it only when that is within
+``max_bytes``.  Beyond that it falls back to a shuffle join, where
 adaptive execution splits partitions of hot keys.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from larder.session import checkpoint_root
 
-# Largest small side, in rows, that is sent whole to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest small side, in bytes, that is sent whole to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -28,10 +28,12 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def bounded(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Materialise ``df``; return it, hinted for broadcast when it is small enough."""
     small = materialise(df)
-    fits = small.count() <= max_rows
+    # A row's size is taken from its JSON text, which covers columns of any type, and 16 bytes a column.
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * len(small.columns)
+    fits = (small.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
     return (F.broadcast(small) if fits else small), fits
 
 
@@ -41,7 +43,7 @@ def join_bounded(
     on: list[str],
     how: str = "left",
     null_safe: bool = False,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``small`` to ``big`` on the columns ``on``, broadcasting it if it fits.
 
@@ -49,7 +51,7 @@ def join_bounded(
     The output has the columns of ``big`` followed by the other columns of
     ``small``.
     """
-    right, _ = bounded(small, max_broadcast_rows)
+    right, _ = bounded(small, max_bytes)
     if not null_safe:
         return big.join(right, on, how)
     renamed = right.select(

@@ -10,7 +10,7 @@ every gram of the pattern, its key included.  Each candidate pair is then verifi
 
 * texts are matched once per distinct lower-cased text, so repeated rows and
   copies cost nothing extra;
-* the pattern index is broadcast only when its row count is within the
+* the pattern index is broadcast only when its size is within the
   bound, otherwise it is a shuffle join on the gram, where adaptive execution
   splits hot grams;
 * results are keyed by (text hash, text) so callers join them back to their
