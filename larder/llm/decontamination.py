@@ -34,7 +34,7 @@ from larder.llm.text_arrays import LETTER_OR_DIGIT, LOWER, Texts, chunks, find_w
 from larder.sources.tables import read_table
 
 STEP_WORDS = 12
-SHORT_WINDOW, LONG_WINDOW = 2, 4  # steps
+LONG_WINDOW = 4  # steps
 TERMS = 1 << 14
 DOMINANT = 12  # singular directions taken out
 SPARE = 8  # more columns of the random matrix than directions wanted
@@ -161,7 +161,7 @@ class Items(NamedTuple):
     words: list[np.ndarray]
     item: np.ndarray  # of each window
     offset: np.ndarray  # of the window in its item, in words
-    long: np.ndarray
+    steps: np.ndarray  # that the window's words fill
     vectors: np.ndarray
 
 
@@ -174,11 +174,11 @@ def _items(rows: list[tuple[int, str]], terms: np.ndarray) -> Items:
         for start in range(0, len(own), most):
             start = max(min(start, len(own) - most), 0)  # the last window is a whole one
             part = own[start : start + most]
-            windows.append((k, start, len(part) > SHORT_WINDOW * STEP_WORDS))
+            windows.append((k, start, -(-len(part) // STEP_WORDS)))
             at = steps.words[k] + start
             vectors.append(terms[steps.terms[at : at + len(part)]].sum(axis=0))
-    item, offset, long = (np.array(x) for x in zip(*windows, strict=True)) if windows else [np.zeros(0, int)] * 3
-    return Items([i for i, _ in rows], words, item, offset, long.astype(bool), _unit(np.array(vectors).reshape(-1, LATENT)))
+    item, offset, filled = (np.array(x) for x in zip(*windows, strict=True)) if windows else [np.zeros(0, int)] * 3
+    return Items([i for i, _ in rows], words, item, offset, filled, _unit(np.array(vectors).reshape(-1, LATENT)))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -209,13 +209,14 @@ def _search(steps: Steps, terms: np.ndarray, items: Items) -> dict[int, dict[int
     row = np.repeat(np.arange(len(steps.rows) - 1), np.diff(steps.rows))
     windows, found = single.copy(), []
     for size in range(1, LONG_WINDOW + 1):
-        if size in (SHORT_WINDOW, LONG_WINDOW):
-            asked = np.flatnonzero(items.long == (size == LONG_WINDOW))
-            step, query = np.nonzero(_unit(windows) @ items.vectors[asked].T >= MIN_COSINE)
-            found.append((step, asked[query]))
+        # An item that doesn't start with a step reaches into one more; a window with one less holds no foreign words,
+        # which may outweigh the item's.
+        asked = np.flatnonzero(np.abs(items.steps - size) <= 1)
+        step, query = np.nonzero(_unit(windows) @ items.vectors[asked].T >= MIN_COSINE)
+        found.append((step, asked[query]))
         more = np.flatnonzero(np.arange(len(last)) + size < last)
         windows[more] += single[more + size]
-    step, query = (np.concatenate(x) for x in zip(*found, strict=True))
+    step, query = np.unique(np.concatenate([np.stack(x, axis=1) for x in found]), axis=0).T
     sizes = np.array([len(w) for w in items.words])
     out: dict[int, dict[int, float]] = {}
     length = sizes[items.item[query]]

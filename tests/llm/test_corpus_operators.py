@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from larder.llm.near_duplicates import drop_near_duplicates, near_duplicate_clas
 from larder.llm.packing import TOKENIZER_FILE, pack
 from larder.llm.page_text import extract_pages
 from larder.llm.repeated_passages import remove_repeated_passages
-from tests.llm.conftest import prose
+from tests.llm.conftest import WORDS, prose
 
 
 def test_near_duplicates(spark, odd_docs):
@@ -41,6 +42,23 @@ def test_benchmark_items_are_found_changed_or_not(spark):
     assert len(found) == 32
 
 
+def test_short_changed_items_are_found_among_foreign_words(spark):
+    # Made-up words stand for a document's other language; one of them repeats on both sides of the item.
+    rng = random.Random(1)
+    foreign = ["".join(rng.choice("aeioukzrtl") for _ in range(7)) for _ in range(400)]
+    items = [(k, " ".join(f"{rng.choice(WORDS)}{rng.randrange(40)}" for _ in range(25 + k % 12))) for k in range(48)]
+    docs = []
+    for k, item in items:
+        words = item.split(" ")
+        for at in rng.sample(range(len(words) - 8), len(words) // 5):
+            words[at] = rng.choice(foreign)
+        beside = [rng.choice(foreign)] * 24
+        docs.append((k, " ".join(rng.choices(foreign, k=60 + k % 12) + beside + words + beside)))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: [i.item_id for i in r.benchmark_items] for r in found} == {k: [k] for k, _ in items}
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_docs):
     length = 60
     got = Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(odd_docs, length=length).collect())
