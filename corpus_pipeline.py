@@ -20,9 +20,14 @@ from larder.session import scratch_path
 from larder.sources.tables import read_table
 
 
+def _counted(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``changed``, with ``n_chars`` counted again."""
+    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the line rules reject."""
-    return measure_lines(docs).where("kept").select(*docs.columns)
+    """Drop documents that the line rules reject, and the failed lines of the others."""
+    return _counted(measure_lines(docs, cleaned="text").where("kept"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +43,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return _counted(mask_personal_data(docs), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
