@@ -16,6 +16,11 @@ position; here only positions that could matter meet:
    the next byte decides.  Neighbours in sorted order are then compared byte by
    byte; should a hash collision have misled the sort, it is done again with
    another multiplier.  From the common lengths follows which windows repeat.
+4. No task holds more than ``TOGETHER`` stretches of one anchor.  The windows of
+   larger groups are halved by the anchor's offset: those of one half share a
+   longer string around the anchor, whose hash is their new anchor.  Groups still
+   too large are halved again, at last to single offsets, where the shared string
+   is the whole window and counting is enough.
 """
 
 from __future__ import annotations
@@ -34,7 +39,8 @@ from larder.sources.tables import read_table
 
 LENGTH = 200
 ANCHOR = 32
-_COVERED, _OPEN = 0, 1
+TOGETHER = 1 << 14
+_COVERED, _OPEN, _LARGE = 0, 1, 2
 # ``span`` holds start and stop, ``more`` the anchor's offset and how often the stretch was seen: narrow rows are
 # most of what is shuffled.
 _STRETCH = "anchor long, stretch long, key1 long, key2 long, span long, more int"
@@ -123,12 +129,12 @@ def _find_stretches(length: int):
     return run
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(together: int):
     """Rows sorted by anchor and stretch: those that repeat as a whole, and those that share only their anchor."""
     names = "state int, " + _STRETCH
-    held: list[pa.RecordBatch] = []
 
-    def judged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def judged(parts: list[pa.RecordBatch], large: int | None) -> pa.RecordBatch:
+        """``large`` is an anchor whose stretches come in several parts."""
         table = pa.Table.from_batches(parts)
         columns = [table[k].to_numpy() for k in range(6)]
         anchor, stretch, times = columns[0], columns[1], columns[5] % 4
@@ -139,25 +145,41 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.repeat(np.add.reduceat(times, starts), np.diff(np.append(starts, len(times))))
         groups = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
         kinds = np.repeat(np.add.reduceat((first & real).astype(np.int64), groups), np.diff(np.append(groups, len(times))))
+        if large is not None:
+            kinds[anchor == large] = together + 1
         covered = np.flatnonzero(~real | (total > 1))
         unsettled = np.flatnonzero(first & real & (kinds > 1))
         take = np.concatenate([covered, unsettled])
-        state = np.repeat([_COVERED, _OPEN], [len(covered), len(unsettled)])
+        state = np.append(np.full(len(covered), _COVERED), np.where(kinds[unsettled] > together, _LARGE, _OPEN))
         return _batch([state, *(c[take] for c in columns)], names)
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        anchors = batch.column(0).to_numpy()
-        cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
-        if held and (cut or held[-1].column(0)[-1].as_py() != anchors[0]):
-            yield judged([*held, batch.slice(0, cut)])
-            held = []
-        elif cut:
-            yield judged([batch.slice(0, cut)])
-        held.append(batch.slice(cut))
-    if held:
-        yield judged(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        large = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            anchors = batch.column(0).to_numpy()
+            cut = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
+            if held and (cut or held[-1].column(0)[-1].as_py() != anchors[0]):
+                yield judged([*held, batch.slice(0, cut)], large)
+                held = []
+            elif cut:
+                yield judged([batch.slice(0, cut)], large)
+            held.append(batch.slice(cut))
+            if sum(b.num_rows for b in held) > together:
+                # All of one anchor: only its last stretch has to wait.
+                whole = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                stretches = whole.column(1).to_numpy()
+                cut = int(np.searchsorted(stretches, stretches[-1]))
+                if cut:
+                    large = int(anchors[-1])
+                    yield judged([whole.slice(0, cut)], large)
+                held = [whole.slice(cut)]
+        if held:
+            yield judged(held, large)
+
+    return run
 
 
 def sort_suffixes(group: np.ndarray, suffixes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -281,28 +303,71 @@ def _compare(length: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def _halved(stretches: DataFrame, length: int) -> DataFrame:
+    """Each stretch cut to its windows with the anchor in the lower and in the upper half of ``low`` to ``high``."""
+    middle = F.shiftright(F.col("low") + F.col("high"), 1)
+    lower = F.struct(F.col("low").alias("low"), middle.alias("high"))
+    upper = F.struct((middle + 1).alias("low"), F.col("high").alias("high"))
+    halves = stretches.withColumn("half", F.explode(F.array(lower, upper))).withColumns({"low": F.col("half.low"), "high": F.col("half.high")})
+    start = F.greatest("start", F.col("at") - F.col("high"))
+    stop = F.least("stop", F.col("at") + length - F.col("low"))
+    cut = halves.withColumns({"from": start, "to": stop}).where(F.col("to") - F.col("from") >= length)
+    cut = cut.withColumn("piece", F.substring("piece", F.col("from") - F.col("start") + 1, F.col("to") - F.col("from")))
+    shared = F.substring("piece", F.col("at") - F.col("low") - F.col("from") + 1, length - F.col("high") + F.col("low"))
+    return cut.select(
+        F.xxhash64("anchor", "low", shared).alias("anchor"), "key1", "key2", F.col("from").alias("start"), F.col("to").alias("stop"),
+        "at", "piece", "low", "high",
+    )
+
+
+def _split(stretches: DataFrame, length: int, together: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Stretches of large groups in groups of at most ``together``, and windows that were found to repeat."""
+    small, repeated = [], []
+    large = stretches.withColumns({"low": F.lit(0), "high": F.lit(length - ANCHOR)})
+    while not large.isEmpty():
+        halves = materialise(_halved(large, length))
+        sizes = halves.groupBy("anchor").count().where("count > 1")
+        sized = materialise(halves.join(sizes, "anchor"))
+        single = F.col("low") == F.col("high")
+        repeated.append(sized.where(single).select("key1", "key2", "start", "stop"))
+        small.append(sized.where(~single & (F.col("count") <= together)).select(*stretches.columns))
+        large = sized.where(~single & (F.col("count") > together)).drop("count")
+    return small, repeated
+
+
+def repeated_spans(texts: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """Spans of bytes that lie in strings of ``length`` bytes which occur again.
 
     ``texts`` has the columns ``key1`` and ``key2`` (two hashes that name a text),
     ``salt`` (only texts of equal salt are compared) and ``text``.  The result
-    has the spans as (key1, key2, start, stop); they may overlap.
+    has the spans as (key1, key2, start, stop); they may overlap.  At most
+    ``together`` different stretches of one anchor are compared in one task.
     """
     found = texts.select("key1", "key2", "salt", "text").mapInArrow(_find_stretches(length), _STRETCH)
     ordered = found.repartition("anchor").sortWithinPartitions("anchor", "stretch")
-    settled = materialise(ordered.mapInArrow(_settle, "state int, " + _STRETCH))
+    settled = materialise(ordered.mapInArrow(_settle(together), "state int, " + _STRETCH))
     start, stop = F.shiftright("span", 32).cast("int"), F.col("span").bitwiseAND(0xFFFFFFFF).cast("int")
-    unsettled = settled.where(F.col("state") == _OPEN).select(
-        "anchor", "key1", "key2", start.alias("start"), stop.alias("stop"), (start + F.shiftright("more", 2)).alias("at")
-    )
     once = texts.groupBy("key1", "key2").agg(F.first("text").alias("text"))
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("stop") - F.col("start"))
-    pieces = unsettled.join(once, ["key1", "key2"]).withColumn("piece", piece).drop("text")
+
+    def pieces_of(state: int) -> DataFrame:
+        unsettled = settled.where(F.col("state") == state).select(
+            "anchor", "key1", "key2", start.alias("start"), stop.alias("stop"), (start + F.shiftright("more", 2)).cast("int").alias("at")
+        )
+        return unsettled.join(once, ["key1", "key2"]).withColumn("piece", piece).drop("text")
+
+    pieces, counted = pieces_of(_OPEN), []
+    if not settled.where(F.col("state") == _LARGE).isEmpty():
+        small, counted = _split(materialise(pieces_of(_LARGE)), length, together)
+        for part in small:
+            pieces = pieces.unionByName(part)
     compared = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare(length), "key1 long, key2 long, start int, stop int"
     )
     whole = settled.where(F.col("state") == _COVERED).select("key1", "key2", start.alias("start"), stop.alias("stop"))
-    return whole.unionByName(compared)
+    for part in [compared, *counted]:
+        whole = whole.unionByName(part)
+    return whole
 
 
 def text_keys(text: str) -> dict:
@@ -310,7 +375,7 @@ def text_keys(text: str) -> dict:
     return {"key1": F.xxhash64(text), "key2": F.xxhash64(F.lit(1), F.col(text))}
 
 
-def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """Every row of ``docs`` with ``kept``, its text's bytes outside repeated passages.
 
     Added columns: ``kept`` (binary, since a passage may begin or end within a
@@ -325,7 +390,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", length: int =
     rows = rows.withColumns({f"__{k}": v for k, v in text_keys("__text").items()})
     texts = rows.select(F.col("__key1").alias("key1"), F.col("__key2").alias("key2"), F.lit(0).cast("long").alias("salt"), F.col("__text").alias("text"))
     packed = F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("stop").cast("long"))
-    spans = repeated_spans(texts, length).groupBy(F.col("key1").alias("__key1"), F.col("key2").alias("__key2"))
+    spans = repeated_spans(texts, length, together).groupBy(F.col("key1").alias("__key1"), F.col("key2").alias("__key2"))
     joined = rows.join(spans.agg(F.collect_set(packed).alias("__spans")), ["__key1", "__key2"], "left")
     source = joined.drop("__key1", "__key2").select(*[c for c in rows.columns if not c.startswith("__")], "__spans", "__text")
     schema = source.drop("__spans", "__text").schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")

@@ -59,10 +59,9 @@ def test_short_changed_items_are_found_among_foreign_words(spark):
     assert {r.doc_id: [i.item_id for i in r.benchmark_items] for r in found} == {k: [k] for k, _ in items}
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_docs):
-    length = 60
-    got = Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(odd_docs, length=length).collect())
-    texts = [(r.doc_id, (r.text or "").encode()) for r in odd_docs.collect()]
+def assert_repeats_equal_brute_force(docs, length, **limits):
+    got = Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(docs, length=length, **limits).collect())
+    texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[k : k + length] for _, t in texts for k in range(len(t) - length + 1))
     expected = Counter()
     for doc_id, text in texts:
@@ -76,6 +75,20 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs):
     assert got == expected
 
 
+def test_repeated_passages_equal_brute_force(spark, odd_docs):
+    assert_repeats_equal_brute_force(odd_docs, 60)
+
+
+def test_a_line_with_many_surroundings_is_compared_in_small_groups(spark):
+    line = "This line of more than thirty-two bytes stands in many texts."
+    sides = [prose(k, 12) for k in range(12)]
+    texts = [(k, f"{sides[k % 12]} {line} {sides[k * 5 % 11]}{k % 7}") for k in range(90)]
+    texts += [(k, f"{prose(k, 12)} {line} {prose(k + 1000, 12)}") for k in range(100, 160)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for together in (3, 20):
+        assert_repeats_equal_brute_force(docs, 90, together=together)
+
+
 def test_page_text(spark):
     menu = '<nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div>'
     article = "<html><body>%s<article><h1>A &amp; B</h1><p>one\n two<br>three<div class='comments'><p>First!</p></div><p>four</article><footer>x</footer>"
