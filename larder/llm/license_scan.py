@@ -108,7 +108,7 @@ _PLAIN = [
     Signature("copyright", 50, "copyright", "copyright(?: c)? (?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?"),
     Signature("copyright", 50, "copyrighted", "copyrighted (?:material|work|content)"),
     Signature("no-reuse", 50, "reproduc", "(?:no part|may not be) (?:of this [^ ]+ may be )?reproduced"),
-    Signature("no-reuse", 50, "permission", "without (?:the )?(?:prior |express )*(?:written )?permission"),
+    Signature("no-reuse", 50, "permission", "without (?:the )?(?:prior |express )*+(?:written )?permission"),
     Signature("terms", 50, "terms of", "terms of (?:use|service)"),
     Signature("proprietary", 50, "proprietary", "proprietary and confidential"),
 ]

@@ -82,7 +82,7 @@ def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
         found = lower.find(phrase)
         while found >= 0:
             k = np.searchsorted(starts, found, side="right") - 1
-            notice[k] = n_words[k] <= 25 and found + len(phrase) <= stops[k]
+            notice[k] |= n_words[k] <= 25 and found + len(phrase) <= stops[k]
             found = lower.find(phrase, found + 1)
 
     failed = (

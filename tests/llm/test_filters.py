@@ -66,6 +66,20 @@ def test_line_quality_measures_equal_brute_force(spark, odd_docs):
     assert not by_id[5].kept and by_id[5].clean is None
 
 
+def test_repeated_words_of_a_licence_end_no_task(spark):
+    text = "without " + "prior " * 100_000 + "permission"
+    row = scan_licences(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.n_words, row.labels) == (100_002, "no-reuse")
+
+
+def test_a_text_is_judged_without_its_neighbours(spark):
+    # A notice ends the first text, and a longer one would run on into the second.
+    texts = [prose(7, 60) + "\nclick here for our privacy", " policy of " + prose(8, 60)]
+    alone = [measure_lines(spark.createDataFrame([(t,)], "text string")).first().lost_share for t in texts]
+    both = measure_lines(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).collect()
+    assert [r.lost_share for r in both] == alone and alone[0] > 0
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers; the card and account numbers only pass their checksums.
     text = "Ünï: mail a.b@c.example.org, 10.0.0.256 10.0.0.25, card 4111 1111 1111 1111 or +1 (555) 010-0199; IBAN GB82 WEST 1234 5698 7654 32"
