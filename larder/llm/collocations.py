@@ -33,7 +33,7 @@ MAX_WORDS = 5
 TOP_PHRASES = 2000
 UNKNOWN_LANGUAGE = "und"
 
-BLOCK_BYTES = 16 << 20  # text of one block, or one longer text
+BLOCK_BYTES = 8 << 20  # text of one block, or one longer text
 TILE = 1024  # ids along the side of a tile
 _DENSE = TILE * TILE // 32  # pairs from which a tile is counted in a dense array
 
@@ -43,6 +43,12 @@ _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), np.frombuffer(b" \t", dtype=np.uin
 
 _NOTHING = -1  # stands between places in a block where no counted phrase begins
 
+# A block has one row with its places and one for each of its phrases, numbered by "at".
+_BLOCK = "lang string, block long, places binary, at int, "
+_WORD_COLUMNS = ["lang", "block", "places", "at", "word", "n"]
+_PAIR_COLUMNS = ["lang", "block", "places", "at", "first", "last", "n"]
+_ROWS_TOGETHER = 1 << 16
+
 
 def count_pairs(left: np.ndarray, right: np.ndarray, size: int, tile: int = TILE, dense: int = _DENSE) -> tuple[np.ndarray, ...]:
     """Distinct pairs of ids below ``size``: left ids, right ids, counts, and which of them each given pair is."""
@@ -75,12 +81,15 @@ def count_pairs(left: np.ndarray, right: np.ndarray, size: int, tile: int = TILE
     return np.concatenate(lefts), np.concatenate(rights), np.concatenate(counts), which
 
 
-def _row(lang: str, block: int, phrases: list[pa.Array], counts: np.ndarray, places: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    """One block: its distinct phrases with their counts, and the phrase that begins at each place."""
-    numbered = pa.StructArray.from_arrays([*phrases, pa.array(counts.astype(np.int64))], names=[*names, "n"])
-    column = pa.ListArray.from_arrays(pa.array([0, len(numbered)], pa.int32()), numbered)
-    columns = [pa.array([lang]), pa.array([block]), column, pa.array([places.astype("<i4").tobytes()])]
-    return pa.RecordBatch.from_arrays(columns, names=["lang", "block", "phrases", "places"])
+def _rows(lang: str, block: int, phrases: list[pa.Array], counts: np.ndarray, places: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """One block: a row with the phrase that begins at each place, and a row for each distinct phrase."""
+    start = [pa.array([value]) for value in (lang, block, places.astype("<i4").tobytes())]
+    yield pa.RecordBatch.from_arrays([*start, *[pa.nulls(1, t) for t in (pa.int32(), *(p.type for p in phrases), pa.int64())]], names=names)
+    for at in range(0, len(counts), _ROWS_TOGETHER):
+        n = len(counts[at : at + _ROWS_TOGETHER])
+        columns = [pa.array([lang] * n), pa.array(np.full(n, block)), pa.nulls(n, pa.binary()), pa.array(np.arange(at, at + n, dtype=np.int32))]
+        columns += [p.slice(at, n) for p in phrases] + [pa.array(counts[at : at + n].astype(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, names=names)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,38 +106,53 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.cumsum(words.stops - words.starts, out=ends[1:])
                 letters = LOWER[texts.data[_IN_WORD[texts.data]]]
                 listed = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
-                places = listed.indices.to_numpy().astype(np.int64)
+                places = listed.indices.to_numpy()
                 counts = np.bincount(places)
-                broken = np.cumsum(_BREAK[texts.data])[words.starts]
-                first = np.flatnonzero(np.diff(broken)) + 1
+                piece = np.searchsorted(np.flatnonzero(_BREAK[texts.data]), words.starts)
+                first = np.flatnonzero(np.diff(piece)) + 1
                 first = np.union1d(first, words.edges[(words.edges > 0) & (words.edges < len(places))])
                 places = np.insert(places, first, _NOTHING)
-                yield _row(lang, block, [listed.dictionary.cast(pa.string())], counts, places, ["word"])
+                yield from _rows(lang, block, [listed.dictionary.cast(pa.string())], counts, places, _WORD_COLUMNS)
                 block += 1
 
 
+def _extend_block(lang: str, block: int, places: np.ndarray, at: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    # Ids follow frequency, so their order within the block does as well.
+    ranked = np.sort(ids)
+    rank = np.full(int(max(places.max(), at.max())) + 2, _NOTHING)
+    rank[at] = np.searchsorted(ranked, ids)
+    places = rank[places]  # the last entry answers for places without a phrase
+    both = (places[:-1] >= 0) & (places[1:] >= 0)
+    if both.any():
+        lefts, rights, counts, which = count_pairs(places[:-1][both], places[1:][both], len(ranked))
+        pairs = np.full(len(both), _NOTHING)
+        pairs[both] = which
+        gap = pairs == _NOTHING
+        pairs = pairs[~(gap & np.concatenate([[False], gap[:-1]]))]
+        yield from _rows(lang, block, [pa.array(ranked[lefts]), pa.array(ranked[rights])], counts, pairs, _PAIR_COLUMNS)
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's pairs of phrases that overlap in all but one word, from the ids of its frequent phrases."""
+    """Each block's pairs of phrases that overlap in all but one word.
+
+    A block's rows come together: first its places, then the ids of its frequent phrases.
+    """
+    lang, block, places, at, ids = None, None, None, [], []
     for batch in batches:
-        for k in range(len(batch)):
-            lang, block = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
-            places = np.frombuffer(batch.column(2)[k].as_buffer(), dtype="<i4").astype(np.int64)
-            known = batch.column(3)[k].values
-            at, ids = (known.field(name).to_numpy() for name in ("at", "id"))
-            # Ids follow frequency, so their order within the block does as well.
-            ranked = np.sort(ids)
-            rank = np.full(int(max(places.max(initial=0), at.max(initial=0))) + 2, _NOTHING)
-            rank[at] = np.searchsorted(ranked, ids)
-            places = rank[places]  # the last entry answers for places without a phrase
-            both = (places[:-1] >= 0) & (places[1:] >= 0)
-            if not both.any():
-                continue
-            lefts, rights, counts, which = count_pairs(places[:-1][both], places[1:][both], len(ranked))
-            pairs = np.full(len(both), _NOTHING)
-            pairs[both] = which
-            gap = pairs == _NOTHING
-            pairs = pairs[~(gap & np.concatenate([[False], gap[:-1]]))]
-            yield _row(lang, block, [pa.array(ranked[lefts]), pa.array(ranked[rights])], counts, pairs, ["first", "last"])
+        blocks = batch.column(1).to_numpy()
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
+        for first, last in zip(edges[:-1], edges[1:]):
+            if blocks[first] != block:
+                if at:
+                    yield from _extend_block(lang, block, places, np.concatenate(at), np.concatenate(ids))
+                lang, block, at, ids = batch.column(0)[first].as_py(), int(blocks[first]), [], []
+                places = np.frombuffer(batch.column(2)[first].as_buffer(), dtype="<i4")
+                first += 1
+            if first < last:
+                at.append(batch.column(3).slice(first, last - first).to_numpy())
+                ids.append(batch.column(4).slice(first, last - first).to_numpy())
+    if at:
+        yield from _extend_block(lang, block, places, np.concatenate(at), np.concatenate(ids))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -139,7 +163,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 def _frequent(blocks: DataFrame, names: list[str], min_count: int) -> DataFrame:
     """Phrases with at least ``min_count`` occurrences and ids that grow as frequency falls."""
-    counts = blocks.select("lang", F.inline("phrases")).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    counts = blocks.where(F.col("at").isNotNull()).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     ordered = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "lang", *names)
     return ordered.withColumn("id", F.monotonically_increasing_id())
 
@@ -153,21 +177,17 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     ``und``; NULL and empty texts and empty tables have no phrases.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    word_type, pair_type = "word:string", "first:bigint,last:bigint"
-    schema = "lang string, block long, phrases array<struct<{},n:bigint>>, places binary"
-    blocks = _stored(rows.mapInArrow(_cut, schema.format(word_type)), "phrase-blocks")
-    totals = blocks.select("lang", F.aggregate("phrases", F.lit(0).cast("long"), lambda s, p: s + p["n"]).alias("n"))
-    totals = totals.groupBy("lang").agg(F.sum("n").alias("total"))
+    blocks = _stored(rows.mapInArrow(_cut, _BLOCK + "word string, n long"), "phrase-blocks")
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("total"))
 
     known = _stored(_frequent(blocks, ["word"], min_count).withColumnRenamed("word", "phrase"), "phrases")
     found, key = known.select("lang", F.lit(1).alias("words"), "phrase", "n"), {"word": "phrase"}
     for length in range(2, max_words + 1):
-        names = list(key)
-        listed = blocks.select("lang", "block", F.posexplode("phrases").alias("at", "p")).select("lang", "block", "at", *[F.col("p")[c].alias(c) for c in names])
         ids = known.select("lang", "id", *[F.col(source).alias(c) for c, source in key.items()])
-        ids = listed.join(ids, ["lang", *names]).groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("ids"))
-        ready = blocks.join(ids, "block").select("lang", "block", "places", "ids")
-        blocks = _stored(ready.mapInArrow(_extend, schema.format(pair_type)), "phrase-blocks")
+        ids = blocks.where(F.col("at").isNotNull()).join(ids, ["lang", *key]).select("block", "at", "id")
+        places = blocks.where(F.col("at").isNull()).select("lang", "block", "places")
+        ready = places.unionByName(ids, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at")
+        blocks = _stored(ready.mapInArrow(_extend, _BLOCK + "first long, last long, n long"), "phrase-blocks")
         texts = known.select("id", "phrase")
         pairs = _frequent(blocks, ["first", "last"], min_count)
         pairs = pairs.join(texts.select(F.col("id").alias("first"), F.col("phrase").alias("begin")), "first")
