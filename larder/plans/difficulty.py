@@ -14,11 +14,12 @@ DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from larder.functions.difficulty import GRAMMARS, LABELS
+from larder.functions.durations import ident
 from larder.functions.sql_functions import DIFFICULTY_FUNCTION, register_functions
 from larder.functions.times import utc_date
 from larder.operators.labels import (
@@ -30,10 +31,15 @@ from larder.operators.labels import (
     with_minutes,
 )
 from larder.session import scratch_path
-from larder.sources.json_lines import read_json_lines
+from larder.sources.json_lines import case_sensitive_session, read_json_lines
 from larder.sources.tables import overwrite_parquet, read_table
 
 
+# Columns that the job reads, as text.
+TEXT_COLUMN = "ingredients"
+DURATION_COLUMNS = ("prepTime", "cookTime")
+
+
 def run_difficulty_job(
     spark: SparkSession,
     source: str | list[str] | DataFrame,
@@ -49,11 +55,16 @@ def run_difficulty_job(
     Spark reads, with ``source_format``).  Every source column is kept in
     order and ``difficulty`` appended; a missing or unreadable duration gives
     ``Unknown`` instead of failing.  Returns the written dataset read back.
+
+    The fields of JSON files need not be known: all that occur are kept, nested
+    ones too.  Their names are case-sensitive, and so is the session of the
+    returned dataset.  A source that already has a field ``difficulty`` is an error.
     """
     if isinstance(source, DataFrame):
         recipes = source
     elif source_format == "json":
-        recipes = read_json_lines(spark, source, schema=schema)
+        spark = case_sensitive_session(spark)
+        recipes = read_json_lines(spark, source, schema, text_fields=(TEXT_COLUMN, *DURATION_COLUMNS))
     else:
         reader = spark.read.format(source_format)
         if schema is not None:
@@ -63,6 +74,30 @@ def run_difficulty_job(
     return spark.read.parquet(target)
 
 
+def _inner_value(df: DataFrame, column: str, field: str) -> Column:
+    """A field of an object column as text, whatever type the files gave the column; NULL if there is none."""
+    kind = df.schema[column].dataType if column in df.columns else None
+    if isinstance(kind, StructType) and field in kind.names:
+        return F.col(ident(column)).getField(field).cast("string")
+    if isinstance(kind, StringType):
+        return F.get_json_object(ident(column), f"$['{field}']")
+    return F.lit(None).cast("string")
+
+
+def labelled_fields(labelled: DataFrame) -> DataFrame:
+    """What each labelled record of unknown fields holds: its id, durations, label, rating and non-null ``fields``."""
+    own = sorted(c for c in labelled.columns if c != "difficulty")
+    present = F.array_compact(F.array(*[F.when(F.col(ident(c)).isNotNull(), F.lit(c)) for c in own]))
+    return labelled.select(
+        _inner_value(labelled, "_id", "$oid").alias("recipe_id"),
+        *DURATION_COLUMNS,
+        "difficulty",
+        present.alias("fields"),
+        _inner_value(labelled, "rating", "value").try_cast("double").alias("rating_value"),
+        _inner_value(labelled, "rating", "count").try_cast("bigint").alias("rating_count"),
+    )
+
+
 def recipe_difficulty(spark: SparkSession, folder: str) -> DataFrame:
     """Beef recipes of ``recipes`` labelled by the unit reading, written as Parquet."""
     target = scratch_path(spark, "recipe-difficulty")

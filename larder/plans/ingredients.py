@@ -10,11 +10,11 @@ one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import strip_space
-from larder.functions.times import days_since_epoch, hours_between, utc_moment
+from larder.functions.times import days_since_epoch, hours_between, utc_date, utc_moment
 from larder.operators.joins import join_bounded
 from larder.operators.versions import (
     KEY,
@@ -134,6 +134,26 @@ def ingredient_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingredient_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A chained monthly index of all prices, 100 in the first month.
+
+    A price holds until the name's next one, so only names with a new price in a
+    month move the index; all others that had a price before count as unchanged.
+    Nothing is stored for months in which a name has no version, and the chain
+    itself runs over one row a month.
+    """
+    rows = live_rows(_ingredient(spark, folder)).where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull() & (F.col("price") > 0))
+    month = F.trunc(utc_date(TIME), "month").alias("month")
+    last = rows.groupBy(KEY, month).agg(F.max(F.struct(TIME, "price"))["price"].alias("price"))
+    previous = F.lag("price").over(Window.partitionBy(KEY).orderBy("month"))
+    steps = last.select("month", F.ln(F.col("price") / previous).alias("step"))
+    months = steps.groupBy("month").agg(F.coalesce(F.sum("step"), F.lit(0.0)).alias("moved"), F.count_if(F.col("step").isNull()).alias("new"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    months = months.withColumn("names", F.sum("new").over(so_far))
+    months = months.withColumn("mean", F.coalesce(F.col("moved") / F.nullif(F.col("names") - F.col("new"), F.lit(0)), F.lit(0.0)))
+    return months.select("month", "names", (F.exp(F.sum("mean").over(so_far)) * 100).alias("price_index"))
+
+
 def ingredient_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded more than once (equal in all six columns), with their copies."""
     df = _ingredient(spark, folder)
@@ -366,3 +386,16 @@ SELECT r.id_ingredient, r.ingredient_name, r.price, s.m AS name_mean, s.sd AS na
 FROM r JOIN s ON r.ingredient_name IS NOT DISTINCT FROM s.ingredient_name
 WHERE abs(r.price - s.m) > 3 * s.sd
 """
+
+CHAINED_PRICE_INDEX_SQL = """
+WITH versions AS (SELECT ingredient_name AS name, timezone('UTC', timestamp1) AS since, max(price) AS price FROM ingredient
+  WHERE deleted = 0 AND ingredient_name IS NOT NULL AND timestamp1 IS NOT NULL AND price > 0 GROUP BY ALL),
+months AS (SELECT month, lag(month) OVER (ORDER BY month) AS before
+  FROM (SELECT DISTINCT CAST(date_trunc('month', since) AS DATE) AS month FROM versions)),
+held AS (SELECT month, name, arg_max(price, since) AS price FROM months JOIN versions ON since < month + INTERVAL 1 MONTH GROUP BY month, name),
+steps AS (SELECT m.month, avg(ln(now.price / was.price)) AS step FROM months m
+  JOIN held was ON was.month = m.before JOIN held now ON now.month = m.month AND now.name = was.name GROUP BY m.month)
+SELECT m.month, (SELECT count(*) FROM held h WHERE h.month = m.month) AS names,
+  100 * exp(coalesce(sum(s.step) OVER (ORDER BY m.month), 0)) AS price_index
+FROM months m LEFT JOIN steps s ON s.month = m.month
+"""

@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.difficulty import difficulty
+from larder.functions.text import strip_space
+from larder.operators.asof import join_as_of
 from larder.operators.joins import join_bounded, materialise
 from larder.operators.text_match import substring_matches, text_keys, with_text_key
-from larder.operators.versions import latest_live_versions
+from larder.operators.versions import KEY, TIME, latest_live_versions, live_rows
 from larder.sources.tables import read_table
 
+# Members of a set that are paired with as many others at once.
+_RUN = 64
+
 
 def _terms(spark: SparkSession, folder: str) -> DataFrame:
     terms = read_table(spark, folder, "search_terms")
@@ -56,12 +61,13 @@ def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return named.groupBy("ingredient_name").agg(F.max("price").alias("price"))
 
 
-def _recipe_name_pairs(spark: SparkSession, folder: str, names: DataFrame) -> DataFrame:
-    recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients")
-    ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", "h", "t").distinct()
+def _recipe_name_pairs(spark: SparkSession, folder: str, names: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Each recipe id (with its ``carried`` columns) and catalogue name that its text mentions, once."""
+    recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients", *carried)
+    ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", *carried, "h", "t").distinct()
     texts = materialise(text_keys(recipes, "ingredients"))
     matches = substring_matches(texts, names, "ingredient_name", "ingredient_name")
-    return ids.join(matches, ["h", "t"]).select("recipe_id", "ingredient_name").distinct()
+    return ids.join(matches, ["h", "t"]).select("recipe_id", "ingredient_name", *carried).distinct()
 
 
 def recipe_cost_estimate(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +97,58 @@ def ingredient_recipe_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("ingredient_name", F.coalesce("recipes", F.lit(0)).cast("bigint").alias("recipes"))
 
 
+def ingredient_price_at_recipe_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each catalogue name that a recipe mentions, with its price when the recipe was crawled.
+
+    The names are all that ever had a live version; one first priced after the
+    crawl keeps its row, without a price.
+    """
+    versions = live_rows(read_table(spark, folder, "ingredient")).where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull())
+    names = materialise(versions.select(KEY).distinct())
+    mentioned = _recipe_name_pairs(spark, folder, names, carried=("ts",))
+    return join_as_of(mentioned, versions, [KEY], "ts", TIME, ["price"], found_time="priced_at")
+
+
+def count_pairs(sets: DataFrame, members: str, times: str) -> DataFrame:
+    """How often two members share a set: columns ``a``, ``b`` (``a`` before ``b``) and ``together``.
+
+    ``members`` is a sorted array without repeats, ``times`` how often the set occurs.
+    Sets are cut into tiles of two short runs of members each, which are dealt out
+    anew, so a set with very many members is spread over all tasks.
+    """
+    runs = F.ceil(F.size(members) / _RUN).cast("int")
+    first = sets.select(members, times, runs.alias("runs"), F.explode(F.sequence(F.lit(1), runs)).alias("i"))
+    tiles = first.select("*", F.explode(F.sequence("i", "runs")).alias("j"))
+    run = {side: F.slice(members, (F.col(side) - 1) * _RUN + 1, _RUN).alias(f"run_{side}") for side in ("i", "j")}
+    tiles = tiles.select("i", "j", times, *run.values()).repartition("run_i", "run_j")
+    pairs = tiles.select(times, "run_j", F.explode("run_i").alias("a")).select(times, "a", F.explode("run_j").alias("b"))
+    return pairs.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.sum(times).alias("together"))
+
+
+def ingredient_pairings(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue names that recipes use together, and how much more often than by chance (``lift``).
+
+    Names are compared in lower case and without outer white space.
+    """
+    latest = latest_live_versions(read_table(spark, folder, "ingredient"))
+    names = latest.select(F.lower(strip_space(KEY)).alias(KEY)).where(F.col(KEY) != "").distinct()
+    # Numbers in the names' order stand for them while pairs are counted.
+    names = materialise(names.orderBy(KEY).withColumn("name_id", F.monotonically_increasing_id()))
+    mentions = join_bounded(_recipe_name_pairs(spark, folder, names.select(KEY)), names, [KEY], how="inner")
+    sets = mentions.groupBy("recipe_id").agg(F.sort_array(F.collect_list("name_id")).alias("names"))
+    sets = materialise(sets.groupBy("names").agg(F.count(F.lit(1)).alias("recipes")))
+
+    single = sets.select("recipes", F.explode("names").alias("name_id")).groupBy("name_id").agg(F.sum("recipes").alias("recipes"))
+    single = materialise(names.join(single, "name_id"))
+    total = read_table(spark, folder, "recipes").select("recipe_id").distinct().count()
+    pairs = count_pairs(sets, "names", "recipes")
+    for side in ("a", "b"):
+        named = single.select(F.col("name_id").alias(side), F.col(KEY).alias(f"name_{side}"), F.col("recipes").alias(f"recipes_{side}"))
+        pairs = join_bounded(pairs, named, [side], how="inner")
+    lift = F.col("together") * F.lit(float(total)) / (F.col("recipes_a").cast("double") * F.col("recipes_b"))
+    return pairs.select("name_a", "name_b", F.col("together").alias("recipes"), "recipes_a", "recipes_b", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same rows with a plain nested-loop match, over the
 # tables registered as views under their names; tests compare both.
@@ -139,3 +197,25 @@ SELECT n.ingredient_name, count(DISTINCT r.recipe_id) AS recipes
 FROM names n LEFT JOIN recipes r ON contains(lower(r.ingredients), lower(n.ingredient_name))
 GROUP BY n.ingredient_name
 """
+
+MENTIONED_PRICES_AT_CRAWL_SQL = """
+WITH versions AS (SELECT ingredient_name, timestamp1, max(price) AS price FROM ingredient
+  WHERE deleted = 0 AND ingredient_name IS NOT NULL AND timestamp1 IS NOT NULL GROUP BY ALL),
+mentions AS (SELECT DISTINCT r.recipe_id, n.ingredient_name, r.ts
+  FROM recipes r JOIN (SELECT DISTINCT ingredient_name FROM versions) n
+    ON contains(lower(r.ingredients), lower(n.ingredient_name)))
+SELECT m.recipe_id, m.ingredient_name, m.ts, v.timestamp1 AS priced_at, v.price
+FROM mentions m ASOF LEFT JOIN versions v ON m.ingredient_name = v.ingredient_name AND m.ts >= v.timestamp1
+"""
+
+NAMES_USED_TOGETHER_SQL = f"""
+WITH latest AS ({_duck_latest()}),
+names AS (SELECT DISTINCT lower(regexp_replace(ingredient_name, '^\\s+|\\s+$', '', 'g')) AS name FROM latest WHERE ingredient_name IS NOT NULL),
+mentions AS (SELECT DISTINCT r.recipe_id, n.name FROM recipes r JOIN names n ON n.name <> '' AND contains(lower(r.ingredients), n.name)),
+single AS (SELECT name, count(*) AS recipes FROM mentions GROUP BY name)
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS recipes, any_value(sa.recipes) AS recipes_a, any_value(sb.recipes) AS recipes_b,
+  count(*) * (SELECT count(DISTINCT recipe_id) FROM recipes) / (any_value(sa.recipes)::DOUBLE * any_value(sb.recipes)) AS lift
+FROM mentions a JOIN mentions b ON a.recipe_id = b.recipe_id AND a.name < b.name
+JOIN single sa ON sa.name = a.name JOIN single sb ON sb.name = b.name
+GROUP BY a.name, b.name
+"""

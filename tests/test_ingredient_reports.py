@@ -27,6 +27,7 @@ CASES = [
     (plans.latest_ingredients_snapshot_diff, plans.LATEST_IDS_2024_DIFF_SQL),
     (plans.ingredient_price_trend, plans.PRICE_TREND_LINES_SQL),
     (plans.ingredient_price_anomalies, plans.PRICE_OUTLIERS_SQL),
+    (plans.ingredient_price_index, plans.CHAINED_PRICE_INDEX_SQL),
 ]
 
 

@@ -14,6 +14,8 @@ CASES = [
     (plans.recipe_term_matches, plans.RECIPE_KEYWORDS_SQL),
     (plans.recipe_cost_estimate, plans.RECIPE_CATALOGUE_COST_SQL),
     (plans.ingredient_recipe_mentions, plans.CATALOGUE_NAME_MENTIONS_SQL),
+    (plans.ingredient_price_at_recipe_time, plans.MENTIONED_PRICES_AT_CRAWL_SQL),
+    (plans.ingredient_pairings, plans.NAMES_USED_TOGETHER_SQL),
 ]
 
 
