@@ -1,9 +1,9 @@
 """Typing the raw recipe drops: one JSON object per line.
 
 Each line is parsed once into Spark's ``VARIANT`` type (``try_parse_json``),
-which keeps every JSON value with its type, and the typed recipe columns are
-read out of it against the declared ``FEED_RECORD_SCHEMA``.  Parsing never
-fails a job: a line that is not one JSON object, or lacks a usable id or
+which keeps every JSON value with its type, and once more for the text of its
+fields as it was written.  The typed recipe columns follow the declared
+``FEED_RECORD_SCHEMA``.  Parsing never fails a job: a line that is not one JSON object, or lacks a usable id or
 time, is marked invalid with a reason instead.
 
 A line is valid when it is one JSON object whose ``_id`` is an object with a
@@ -17,9 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from larder.sources.json_lines import single_json_object
+from larder.sources.json_lines import computed_once, with_json_object
 
 # The latest time, in milliseconds since 1970, that a timestamp can hold; its negative is the earliest.
 MAX_MILLIS = 9_223_372_036_854_775
@@ -45,16 +45,6 @@ FEED_RECORD_SCHEMA = StructType(
     + [StructField("ts", TimestampType())]
 )
 
-FEED_LINE_SCHEMA = StructType(
-    [
-        StructField("file_name", StringType(), False),
-        StructField("line_no", IntegerType(), False),
-        StructField("arrived_at", TimestampType(), False),
-    ]
-)
-
-REASONS = ("malformed", "missing_id", "missing_ts")
-
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -83,20 +73,11 @@ def _is_integer(value: Column) -> Column:
     return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def text_value(value: Column, join_string_arrays: bool = False) -> Column:
-    """A JSON value as text: strings as is, null as NULL, others as JSON text."""
-    t = F.schema_of_variant(value)
-    as_text = (
-        F.when(value.isNull() | (t == "VOID"), F.lit(None).cast("string"))
-        .when(t == "STRING", F.try_variant_get(value, "$", "string"))
-    )
-    if join_string_arrays:
-        strings = F.try_variant_get(value, "$", "array<string>")
-        as_text = as_text.when(
-            (t == "ARRAY<STRING>") | ((t == "ARRAY<VOID>") & (F.size(strings) == 0)),
-            F.array_join(strings, "\n"),
-        )
-    return as_text.otherwise(F.to_json(value))
+def _joined_strings(value: Column) -> Column:
+    """The elements of an array of strings, joined by line feeds; NULL for any other value."""
+    strings = F.try_variant_get(value, "$", "array<string>")
+    all_strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(strings, lambda s: s.isNull())
+    return F.when(all_strings, F.array_join(strings, "\n"))
 
 
 def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -104,7 +85,8 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     All input columns are kept.  Record columns are NULL on invalid lines.
     """
-    parsed = lines.withColumn("__v", single_json_object(F.col(line)))
+    parsed = with_json_object(lines, line, "__v")
+    parsed = computed_once(parsed, __text=F.from_json(line, ", ".join(f"{name} string" for name in TEXT_FIELDS)))
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     oid = _field(v, "_id", "$oid")
@@ -123,13 +105,11 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     valid = F.col("valid")
     record = {
         "recipe_id": F.when(valid, F.try_variant_get(oid, "$", "string")),
-        **{
-            name: F.when(valid, text_value(_field(v, name), join_string_arrays=(name == "ingredients")))
-            for name in TEXT_FIELDS
-        },
+        **{name: F.when(valid, F.col("__text")[name]) for name in TEXT_FIELDS},
         "ts": F.when(valid, F.timestamp_millis(F.try_variant_get(date, "$", "bigint"))),
     }
-    return with_reason.withColumns(record).drop("__v")
+    record["ingredients"] = F.when(valid, F.coalesce(_joined_strings(_field(v, "ingredients")), F.col("__text.ingredients")))
+    return with_reason.withColumns(record).drop("__v", "__text")
 
 
 def typed_records(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -147,7 +127,6 @@ def quarantined_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 def top_level_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """One row per top-level field of each line that is a JSON object:
     ``field`` and its ``json_type``; other lines give no rows."""
-    v = single_json_object(F.col(line))
-    fields = F.try_variant_get(v, "$", "map<string, variant>")
-    exploded = lines.select(F.explode(fields).alias("field", "__value"))
+    fields = F.try_variant_get("__v", "$", "map<string, variant>")
+    exploded = with_json_object(lines, line, "__v").select(F.explode(fields).alias("field", "__value"))
     return exploded.select("field", json_type(F.col("__value")).alias("json_type"))

@@ -13,7 +13,7 @@ from larder.operators.labels import with_difficulty
 from larder.plans.catalog import register_table
 from larder.plans.ingredients import ingredient_price_anomalies
 from larder.sources.json_lines import parse_json_records
-from larder.sources.recipe_feed import parse_feed_lines
+from larder.sources.recipe_feed import parse_feed_lines, typed_records
 from larder.streaming.drops import run_incremental_drop_job
 
 # Made-up lines: one good record, and lines that only begin like one.
@@ -29,6 +29,18 @@ def test_only_a_line_that_is_one_object_is_a_record(spark):
     assert names == {0: "Stew"} | {k: None for k in range(1, len(NOT_ONE_OBJECT) + 1)}
 
 
+def test_values_that_are_no_strings_keep_their_json_text(spark):
+    line = GOOD.replace('"beef"', '["a", null]').replace('"Stew"', '{"z": 1, "a": [true]}')
+    row = parse_feed_lines(spark.createDataFrame([(line,)], "line string")).first()
+    assert (row["name"], row.ingredients) == ('{"z":1,"a":[true]}', '["a",null]')
+
+
+def test_a_line_is_parsed_once(spark):
+    lines = spark.createDataFrame([("f", 1, GOOD, None)], "file_name string, line_no int, line string, arrived_at timestamp")
+    plan = typed_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1 and plan.count("from_json(") == 1
+
+
 def test_a_time_out_of_range_is_no_time(spark):
     line = GOOD.replace("1000", "9223372036854775807")
     row = parse_feed_lines(spark.createDataFrame([(line,)], "line string")).first()
