@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.difficulty import difficulty
+from larder.functions.ingredient_lines import with_line_parts
 from larder.functions.text import strip_space
 from larder.operators.asof import join_as_of
 from larder.operators.joins import join_bounded, materialise
+from larder.operators.text_link import MIN_COVERED, link_texts
 from larder.operators.text_match import substring_matches, text_keys, with_text_key
 from larder.operators.versions import KEY, TIME, latest_live_versions, live_rows
 from larder.sources.tables import read_table
@@ -149,6 +151,30 @@ def ingredient_pairings(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("name_a", "name_b", F.col("together").alias("recipes"), "recipes_a", "recipes_b", lift.alias("lift"))
 
 
+def link_ingredient_lines(lines: DataFrame, names: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
+    """``lines`` with ``quantity``, ``unit`` and ``item`` of each ``line``, and the catalogue name that the item means.
+
+    Catalogue names tell varieties apart after a comma; items are compared with what
+    stands before it, and the shortest variety stands for all.  A line without a
+    likely name keeps its row with NULL.
+    """
+    kind = F.lower(strip_space(F.split_part(KEY, F.lit(","), F.lit(1))))
+    kinds = names.where(F.col(KEY).isNotNull()).groupBy(kind.alias("kind")).agg(F.min(F.struct(F.length(KEY), KEY))[KEY].alias(KEY))
+    kinds = materialise(kinds)
+    parts = with_line_parts(lines)
+    links = link_texts(parts, "item", kinds, "kind", min_covered)
+    links = join_bounded(links, kinds, ["kind"], how="inner").select("item", KEY, F.round("covered", 6).alias("covered"))
+    return join_bounded(parts, links, ["item"]).select(*parts.columns, KEY, "covered")
+
+
+def ingredient_line_linking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every recipe with its amount and the current catalogue ingredient that it most likely means."""
+    recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients").where(F.col("ingredients").isNotNull()).distinct()
+    lines = recipes.select("recipe_id", F.posexplode(F.split(F.lower("ingredients"), r"\r?\n|; ")).alias("at", "line"))
+    lines = lines.select("recipe_id", (F.col("at") + 1).alias("line_no"), strip_space("line").alias("line")).where(F.col("line") != "")
+    return link_ingredient_lines(lines, latest_live_versions(read_table(spark, folder, "ingredient")))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL stating the same rows with a plain nested-loop match, over the
 # tables registered as views under their names; tests compare both.
