@@ -157,7 +157,7 @@ def _places(words: Column, pattern: str | Column) -> Column:
     return F.transform(
         spans,
         lambda s: F.struct(
-            (s["start"] - 1).alias("start"), s["stop"].alias("stop"), s["found"].alias("found")
+            (s["start"] - 1).alias("start"), s["stop"].alias("stop"), s["found"].alias("found"), s["before"].alias("before")
         ),
     )
 

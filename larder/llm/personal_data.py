@@ -131,9 +131,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", kinds: list[Kind] |
 
 def _spans(text: Column, kind: Kind, place: int) -> Column:
     def scored(s: Column) -> Column:
-        before = F.greatest(s["start"] - CONTEXT_CHARACTERS, F.lit(0))
-        context = F.lower(F.substring(text, before + 1, s["start"] - before))
-        near = context.rlike(rf"\b(?:{kind.context})")
+        near = F.lower(s["before"]).rlike(rf"\b(?:{kind.context})")
         score = F.when(near, min(1.0, kind.score + 0.3)).otherwise(kind.score)
         return F.struct(
             s["start"].alias("start"),
@@ -143,7 +141,7 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
             score.alias("score"),
         )
 
-    confirmed = F.filter(pattern_spans(text, kind.pattern), lambda s: kind.valid(s["found"]))
+    confirmed = F.filter(pattern_spans(text, kind.pattern, context=CONTEXT_CHARACTERS), lambda s: kind.valid(s["found"]))
     spans = F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= MIN_SCORE)
     return F.when(text.rlike(kind.hint), spans).otherwise(F.array().cast(FOUND_TYPE))
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.llm.language_id import document_languages, identify_language
 from larder.llm.license_scan import scan_licences
 from larder.llm.line_quality import measure_lines
 from larder.llm.personal_data import find_personal_data, mask_personal_data
+from larder.llm.spans import pattern_spans
 from larder.llm.url_rules import PAGE_URL_VERDICTS_SQL, judge_urls, page_url_verdicts
 from tests import compare
 from tests.compare import assert_same_rows
@@ -96,6 +98,14 @@ def test_personal_data(spark):
     assert masked[1:4] == [None, "", "<EMAIL>"]
 
 
+def test_spans_of_very_many_matches(spark):
+    text = " ".join(f"ü{k}" * (k % 3) for k in range(3000))
+    rows = spark.createDataFrame([(text,), ("",), (None,), ("x" * 300,)], "text string")
+    got = [r[0] for r in rows.select(pattern_spans(F.col("text"), "[0-9]+|x", context=7)).collect()]
+    assert [tuple(s) for s in got[0]] == [(*m.span(), m.group(), text[max(m.start() - 7, 0) : m.start()]) for m in re.finditer("[0-9]+|x", text)]
+    assert got[1:3] == [[], None] and [s.start for s in got[3]] == list(range(300))
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     from larder.sources.tables import read_table
 
