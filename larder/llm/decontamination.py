@@ -44,6 +44,7 @@ MIN_COMMON = 0.7  # of an item's words, in their order
 ANSWER_WORDS = 8
 MIN_ANSWER = 0.5
 ITEMS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 1 << 18  # of items compared with texts
 
 _CHUNK = 1 << 20
 _SLICE = 1 << 10  # terms in one row of the summed matrix
@@ -190,7 +191,7 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
     Rows are padded with 0 in ``left`` and 1 in ``right``.
     """
-    best = np.zeros((len(left), right.shape[1] + 1), dtype=np.int16)
+    best = np.zeros((len(left), right.shape[1] + 1), dtype=np.int32)
     for k in range(left.shape[1]):
         longer = np.where(right == left[:, k : k + 1], best[:, :-1] + 1, best[:, 1:])
         np.maximum.accumulate(longer, axis=1, out=best[:, 1:])
@@ -219,24 +220,34 @@ def _search(steps: Steps, terms: np.ndarray, items: Items) -> dict[int, dict[int
     step, query = np.unique(np.concatenate([np.stack(x, axis=1) for x in found]), axis=0).T
     sizes = np.array([len(w) for w in items.words])
     out: dict[int, dict[int, float]] = {}
-    length = sizes[items.item[query]]
-    # Candidates with items of about the same length are compared together, a bounded number at a time.
-    for kind in np.unique(np.ceil(np.log2(np.maximum(length, 1)))):
-        for own in np.array_split(chosen := np.flatnonzero(np.ceil(np.log2(np.maximum(length, 1))) == kind), len(chosen) // 4096 + 1):
-            if not len(own):
-                continue
-            size, item, at = length[own], items.item[query[own]], row[step[own]]
-            start = np.maximum(steps.starts[step[own]] - items.offset[query[own]] - STEP_WORDS, steps.words[at])
-            stop = np.minimum(start + size + 3 * STEP_WORDS, steps.words[at + 1])
+    # The windows of a long item name about the same place, which is compared once: places are told apart by a step,
+    # or by an eighth of a long item.
+    item, at = items.item[query], row[step]
+    begin = steps.starts[step] - items.offset[query]
+    place = (begin - steps.words[at]) // np.maximum(sizes[item] // 8, STEP_WORDS)
+    order = np.lexsort((begin, place, item, at))
+    at, item, place, begin = (x[order] for x in (at, item, place, begin))
+    new = np.ones(len(at) + 1, dtype=bool)
+    new[1:-1] = (at[1:] != at[:-1]) | (item[1:] != item[:-1]) | (place[1:] != place[:-1])
+    at, item, first, last = at[new[:-1]], item[new[:-1]], begin[new[:-1]] - STEP_WORDS, begin[new[1:]] + 2 * STEP_WORDS
+    length = sizes[item]
+    kinds = np.ceil(np.log2(np.maximum(length, 1)))
+    # Candidates with items of about the same length are compared together, a bounded number of words at a time.
+    for kind in np.unique(kinds):
+        chosen = np.flatnonzero(kinds == kind)
+        for own in np.array_split(chosen, min(int(length[chosen].sum()) // WORDS_AT_ONCE + 1, len(chosen))):
+            size = length[own]
+            start = np.maximum(first[own], steps.words[at[own]])
+            stop = np.minimum(last[own] + size, steps.words[at[own] + 1])
             near = _cut(steps.hashes, start, stop, 1)
-            flat = np.concatenate([items.words[k] for k in item])
+            flat = np.concatenate([items.words[k] for k in item[own]])
             ends = np.cumsum(size)
             common = common_subsequence(_cut(flat, ends - size, ends, 0), near) / size
             tail = np.minimum(size, ANSWER_WORDS)
             answer = common_subsequence(_cut(flat, ends - tail, ends, 0), near) / tail
             for k in np.flatnonzero((common >= MIN_COMMON) & (answer >= MIN_ANSWER)):
-                known = out.setdefault(int(at[k]), {})
-                known[int(item[k])] = max(known.get(int(item[k]), 0.0), float(common[k]))
+                known = out.setdefault(int(at[own[k]]), {})
+                known[int(item[own[k]])] = max(known.get(int(item[own[k]]), 0.0), float(common[k]))
     return out
 
 

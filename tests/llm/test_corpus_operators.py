@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import numpy as np
 from larder.llm.decontamination import find_benchmark_items
 from larder.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from larder.llm.packing import TOKENIZER_FILE, pack
-from larder.llm.page_text import extract_pages
+from larder.llm.page_text import extract_pages, page_blocks
 from larder.llm.repeated_passages import remove_repeated_passages
 from tests.llm.conftest import WORDS, prose
 
@@ -59,6 +60,16 @@ def test_short_changed_items_are_found_among_foreign_words(spark):
     assert {r.doc_id: [i.item_id for i in r.benchmark_items] for r in found} == {k: [k] for k, _ in items}
 
 
+def test_a_very_long_item_is_compared_once_for_each_place(spark):
+    item = prose(11, 6000)
+    docs = [(1, prose(12, 500) + " " + item + " " + prose(13, 90)), (2, prose(14, 6000)), (3, item[: len(item) // 2])]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    start = time.monotonic()
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: [tuple(i) for i in r.benchmark_items] for r in found} == {1: [(7, 1.0)], 2: [], 3: []}
+    assert time.monotonic() - start < 60
+
+
 def assert_repeats_equal_brute_force(docs, length, **limits):
     got = Counter((r.doc_id, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_passages(docs, length=length, **limits).collect())
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
@@ -101,6 +112,20 @@ def test_page_text(spark):
     assert got["http://a.org/2"] == got["http://a.org/3"] == ""
     assert [got[f"http://b.org/{k}"] for k in range(3)] == [prose(k, 20) for k in range(3)]
     assert got["http://c.org/"].startswith("Welcome")
+    assert extract_pages(spark.createDataFrame(pages[:0], "url string, html string")).count() == 0
+
+
+def test_sentences_that_articles_share_stay(spark):
+    quotation = "<p>A quotation of more than forty bytes that two articles share.</p>"
+    pages = [(f"http://a.org/{k}", f"<article><p>{prose(k, 20)}</p>{quotation}</article>") for k in range(3)]
+    got = extract_pages(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert all(r.text.endswith("\nA quotation of more than forty bytes that two articles share.") for r in got)
+
+
+def test_tags_that_never_end():
+    assert page_blocks("<p>one</p>" + "<a " * 200_000) == (False, ["one"])
+    assert page_blocks("<article>one</article>" + "<script " * 200_000) == (True, ["one"])
+    assert page_blocks("<p>one</p><!-- " + "<b x='" * 200_000) == (False, ["one"])
 
 
 def test_packing_is_an_exact_round_trip(spark, odd_docs):
