@@ -1,8 +1,10 @@
 """Line-first quality rules: drop bad lines, then reject texts that lose too much.
 
-Each line is judged by itself: lines full of symbols, shouted lines, lines that
-repeat one word, navigation bars, boilerplate notices and lines seen before in
-the same text fail.  A text that loses more than ``MAX_LOST`` of its characters
+Lines are judged one by one: lines full of symbols, shouted lines, lines that
+repeat one word, long lines without any punctuation, menus, boilerplate notices
+and lines seen before in the same text fail.  A menu is a run of short lines
+without closing punctuation among which several are usual menu entries, so
+headings, lists and verse stay.  A text that loses more than ``MAX_LOST`` of its characters
 with them is rejected as a whole; so is one that is too short or repeats whole
 passages.  Everything is computed for all lines of many texts at once.
 """
@@ -29,6 +31,9 @@ MAX_SYMBOL_SHARE = 0.05  # of a line's characters
 MAX_SHOUTED_SHARE = 0.60  # capitals among a line's ASCII letters, in lines of more than SHORT_LINE words
 MAX_ECHO_SHARE = 0.30  # words equal to the word before
 SHORT_LINE = 3
+UNBROKEN_WORDS = 60  # a line of as many words without punctuation is no prose
+MENU_LINES = 5  # short lines in a row
+MENU_SHARE = 0.25  # usual menu entries among them
 
 # Phrases of notices that aren't part of a text, lower case.
 NOTICES = [
@@ -37,6 +42,19 @@ NOTICES = [
     b"subscribe to our", b"terms of service", b"terms of use", b"this site uses cookies",
 ]
 
+# Usual entries of menus in English, German, Spanish and French, lower case.
+MENU_ENTRIES = [
+    "about", "about us", "account", "archive", "blog", "careers", "cart", "categories", "contact", "contact us", "events",
+    "faq", "forum", "gallery", "help", "home", "imprint", "jobs", "log in", "login", "menu", "my account", "news",
+    "newsletter", "next", "press", "previous", "privacy", "products", "register", "search", "services", "shop", "sign in",
+    "sign up", "sitemap", "store", "support", "terms",
+    "anmelden", "datenschutz", "hilfe", "impressum", "kontakt", "produkte", "startseite", "suche", "über uns", "warenkorb",
+    "acerca de", "ayuda", "buscar", "carrito", "contacto", "inicio", "iniciar sesión", "noticias", "productos", "tienda",
+    "accueil", "actualités", "aide", "boutique", "connexion", "mentions légales", "panier", "produits", "recherche", "à propos",
+]
+
+_MENU_ENTRIES = frozenset(entry.encode() for entry in MENU_ENTRIES)
+_PUNCTUATION = np.isin(np.arange(256), np.frombuffer(b".,;:!?()\"", dtype=np.uint8))
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _CAPITAL = np.array([65 <= b <= 90 for b in range(256)])
@@ -45,6 +63,15 @@ _FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80  # of a UTF-8 character
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lost_share double"
 
 
+def _menus(row: np.ndarray, short: np.ndarray, entry: np.ndarray) -> np.ndarray:
+    """Which lines belong to menus; ``row`` is each line's text, blank lines left out."""
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (short[1:] != short[:-1])
+    edges = np.append(np.flatnonzero(new), len(row))
+    size, known = np.diff(edges), sums(entry, edges)
+    return np.repeat((size >= MENU_LINES) & (known >= np.maximum(MENU_SHARE * size, 2)), size) & short
+
+
 def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
     """The measures of each row, and for each row the (start, stop) of its failed lines."""
     data, n = texts.data, len(texts.edges) - 1
@@ -70,6 +97,7 @@ def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
 
     repeated = np.zeros(len(starts), dtype=bool)
     notice = np.zeros(len(starts), dtype=bool)
+    entry = np.zeros(len(starts), dtype=bool)
     raw, seen, at = data.tobytes(), set(), -1
     lower = raw.lower()
     for k in np.flatnonzero(n_words > 0):
@@ -78,6 +106,7 @@ def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
         line = raw[starts[k] : stops[k]].removesuffix(b"\n")
         repeated[k] = line in seen
         seen.add(line)
+        entry[k] = n_words[k] <= SHORT_LINE and line.strip().lower() in _MENU_ENTRIES
     for phrase in NOTICES:
         found = lower.find(phrase)
         while found >= 0:
@@ -85,12 +114,21 @@ def _measure(texts: Texts) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
             notice[k] |= n_words[k] <= 25 and found + len(phrase) <= stops[k]
             found = lower.find(phrase, found + 1)
 
+    full = np.flatnonzero(n_words > 0)
+    closing = _PUNCTUATION[data[words.stops[in_line[1:][full] - 1] - 1]]
+    menu = np.zeros(len(starts), dtype=bool)
+    menu[full] = _menus(row[full], (n_words[full] <= SHORT_LINE) & ~closing, entry[full])
+    # Only lines in ASCII letters count as unbroken: other scripts have marks of their own.
+    unbroken = (n_words >= UNBROKEN_WORDS) & (sums(_PUNCTUATION[data], lines) == 0) & (letters > 0.8 * chars)
+
     failed = (
         (line_symbols > MAX_SYMBOL_SHARE * chars)
         | ((capitals > MAX_SHOUTED_SHARE * letters) & (n_words > SHORT_LINE))
         | ((echoes > MAX_ECHO_SHARE * n_words) & (n_words > SHORT_LINE))
         | repeated
         | notice
+        | menu
+        | unbroken
     ) & (n_words > 0)
 
     first, run_row = runs_within(words.edges, WINDOW)

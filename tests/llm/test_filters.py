@@ -68,6 +68,21 @@ def test_line_quality_measures_equal_brute_force(spark, odd_docs):
     assert not by_id[5].kept and by_id[5].clean is None
 
 
+def test_menus_and_unbroken_lines_fail_while_lists_headings_and_verse_stay(spark):
+    # Made-up pages: two menus, a line of search words, and short lines that belong to a text.
+    sections = ["Kettles", "Pans", "Garden Tools", "Bed Linen", "Lamps", "Rugs", "Toys", "Clocks", "Paint", "Books", "Music", "Wine"]
+    menu = "\n".join(["Home", "About us", "News", *sections, "Contact", "Sign in", "Sitemap"])
+    names = "\n".join(f"{a} {b}" for a in ("Anna", "Bela", "Cleo") for b in ("Stone", "Rivers", "Woods", "Fields"))
+    verse = "\n".join(["The night is long", "The river sings", "A lantern burns", "The north wind brings", "Its song to me", "And home"])
+    heading = "Contact\n\n" + prose(3, 40) + "\n\nHome\n\n" + prose(4, 40)
+    unbroken = " ".join(f"cheap{k} offer" for k in range(40)).translate(str.maketrans("0123456789", "abcdefghij"))
+    texts = {menu: False, prose(9, 60) + "\n" + menu: True, names: True, verse: True, heading: True, unbroken: False}
+    got = {r.text: r for r in measure_lines(spark.createDataFrame([(t,) for t in texts], "text string"), cleaned="clean").collect()}
+    assert {t: r.kept for t, r in got.items()} == texts
+    assert all(got[t].clean == t for t in (names, verse, heading))
+    assert got[prose(9, 60) + "\n" + menu].clean == prose(9, 60) + "\n"
+
+
 def test_repeated_words_of_a_licence_end_no_task(spark):
     text = "without " + "prior " * 100_000 + "permission"
     row = scan_licences(spark.createDataFrame([(text,)], "text string")).first()
