@@ -175,6 +175,37 @@ def _labelled(words: Column, phrase: str, label: str) -> Column:
     return F.transform(places, lambda s: F.struct(s["start"].alias("start"), F.lit(label).alias("label")))
 
 
+def _distinct(values: Column) -> Column:
+    """``values`` sorted, equal ones once."""
+    return F.transform(
+        F.array(F.sort_array(values)), lambda all: F.filter(all, lambda v, k: (k == 0) | (v != F.get(all, k - 1)))
+    )[0]
+
+
+def _not_outranked(found: Column, n_words: Column) -> Column:
+    """The detections that lie within no other of higher priority, or of equal priority and greater length.
+
+    The text is cut into about as many stretches as the root of the number of
+    detections, and each is compared with those that reach into its stretch.
+    """
+    width = F.greatest(F.ceil(n_words / F.sqrt(F.size(found) + 1)), F.lit(1)).cast("int")
+
+    def near(k: Column) -> Column:
+        return F.filter(found, lambda o: (o["start"] < (k + 1) * width) & (o["stop"] >= k * width))
+
+    def outranked(d: Column, stretches: Column) -> Column:
+        def within(o: Column) -> Column:
+            longer = (o["stop"] - o["start"]) > (d["stop"] - d["start"])
+            higher = (o["priority"] > d["priority"]) | ((o["priority"] == d["priority"]) & longer)
+            return (o["start"] <= d["start"]) & (o["stop"] >= d["stop"]) & higher
+
+        return F.exists(F.get(stretches, F.floor(d["start"] / width).cast("int")), within)
+
+    # An array of one element gives the stretches a name, so that they are cut only once.
+    stretches = F.transform(F.sequence(F.lit(0), F.floor(n_words / width).cast("int")), near)
+    return F.transform(F.array(stretches), lambda all: F.filter(found, lambda d: ~outranked(d, all)))[0]
+
+
 def scan_licences(docs: DataFrame, text: str = "text", rules: list[Signature] | None = None) -> DataFrame:
     """Every row of ``docs`` with what its whole text says about licences and rights.
 
@@ -222,18 +253,10 @@ def scan_licences(docs: DataFrame, text: str = "text", rules: list[Signature] |
         .withColumn("n_words", F.greatest(_spaces(words) - 1, F.lit(0)).cast("long"))
         .withColumn("__gated", words.rlike(gate))
         .withColumn("__base", F.when(F.col("__gated"), base).otherwise(nothing))
-        .withColumn("__found", F.when(F.col("__gated"), F.array_distinct(found)).otherwise(no_detections))
+        .withColumn("__found", F.when(F.col("__gated"), _distinct(found)).otherwise(no_detections))
         .drop("__words", "__gated")
     )
 
-    def outranked(d: Column) -> Column:
-        def within(o: Column) -> Column:
-            longer = (o["stop"] - o["start"]) > (d["stop"] - d["start"])
-            higher = (o["priority"] > d["priority"]) | ((o["priority"] == d["priority"]) & longer)
-            return (o["start"] <= d["start"]) & (o["stop"] >= d["stop"]) & higher
-
-        return F.exists("__found", within)
-
     starts = F.transform("__base", lambda b: b["start"])
     base_labels = F.array_distinct(F.transform("__base", lambda b: b["label"]))
     priorities = F.concat(
@@ -244,7 +267,7 @@ def scan_licences(docs: DataFrame, text: str = "text", rules: list[Signature] |
         .withColumn("first_word", F.array_min(starts).cast("long"))
         .withColumn("last_word", F.array_max(starts).cast("long"))
         .withColumn("base_labels", F.array_join(F.array_sort(base_labels), ","))
-        .withColumn("detections", F.array_sort(F.filter("__found", lambda d: ~outranked(d))))
+        .withColumn("detections", _not_outranked(F.col("__found"), F.col("n_words")))
         .withColumn(
             "labels",
             F.array_join(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from larder.llm.language_id import document_languages, identify_language
-from larder.llm.license_scan import scan_licences
+from larder.llm.license_scan import scan_licences, signatures
 from larder.llm.line_quality import measure_lines
 from larder.llm.personal_data import find_personal_data, mask_personal_data
 from larder.llm.spans import pattern_spans
@@ -50,6 +51,31 @@ def test_licences(spark):
     }
 
 
+def test_licence_phrases_and_detections_equal_brute_force(spark, odd_docs):
+    rng = random.Random(4)
+    parts = ["CC BY", "cc by-sa 4.0", "General Public License", "GNU general public license, version 3", "all rights", "reserved", "MIT license", "x", "Über"]
+    texts = [" ".join(rng.choices(parts, k=k)) for k in (1, 5, 40, 400)]
+    docs = odd_docs.select("text").union(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rules = signatures()
+    for row in scan_licences(docs).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text or ""))
+        base = []
+        for phrase, label in (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")):
+            size = phrase.count(" ") + 1
+            base += [(k, label) for k in range(len(words)) if " ".join(words[k : k + size]) == phrase]
+        assert (row.n_words, row.n_base) == (len(words), len(base))
+        assert (row.first_word, row.last_word) == ((min(base)[0], max(base)[0]) if base else (None, None))
+        assert row.base_labels == ",".join(sorted({label for _, label in base}))
+        joined, found = f" {' '.join(words)} ", set()
+        for rule in rules:
+            for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", joined) if rule.keyword in joined else []:
+                start = joined[: m.start()].count(" ") - 1
+                found.add((start, start + m[0].count(" ") + 1, rule.priority, rule.label))
+        def outranked(d, found=found):
+            return any(o[0] <= d[0] and o[1] >= d[1] and (o[2], o[1] - o[0]) > (d[2], d[1] - d[0]) for o in found)
+        assert [(d.start, d.stop, d.priority, d.label) for d in row.detections] == sorted(d for d in found if not outranked(d))
+
+
 def test_line_quality_measures_equal_brute_force(spark, odd_docs):
     extra = [(20, prose(5, 30) + "\n" + "BUY NOW!! SAVE BIG!! ACT FAST!! " * 9), (21, (prose(6, 12) + "\n") * 5)]
     docs = odd_docs.drop("note").union(spark.createDataFrame(extra, "doc_id long, text string"))
