@@ -13,8 +13,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DateType,
+    MapType,
+    NullType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from larder.session import checkpoint_root
 
@@ -28,11 +40,25 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """About the size of a value in memory: 16 bytes, and what texts and nested values hold."""
+    if isinstance(kind, (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType, NullType)):
+        return F.lit(16)
+    if isinstance(kind, StructType):
+        return reduce(lambda a, b: a + b, [value_bytes(value[f.name], f.dataType) for f in kind.fields], F.lit(16))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda v: value_bytes(v, kind.elementType).cast("long"))
+        return F.coalesce(F.aggregate(sizes, F.lit(16).cast("long"), lambda a, b: a + b), F.lit(16))
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return value_bytes(F.map_keys(value), keys) + value_bytes(F.map_values(value), values)
+    return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + 16
+
+
 def bounded(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Materialise ``df``; return it, hinted for broadcast when it is small enough."""
     small = materialise(df)
-    # A row's size is taken from its JSON text, which covers columns of any type, and 16 bytes a column.
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 16 * len(small.columns)
+    row_bytes = reduce(lambda a, b: a + b, [value_bytes(small[f"`{f.name}`"], f.dataType) for f in small.schema.fields])
     fits = (small.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
     return (F.broadcast(small) if fits else small), fits
 

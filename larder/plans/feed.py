@@ -43,7 +43,9 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 def _files_in(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path).select("file_name").distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
