@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 from collections import Counter, defaultdict
 
@@ -29,6 +30,27 @@ def test_near_duplicates(spark, odd_docs):
     assert near_duplicate_classes(odd_docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_all_pairs(spark):
+    # Texts at all distances from each other: words of three base texts are changed one after the other.
+    rng = random.Random(3)
+    texts = [prose(60 + k % 3, 120).split(" ") for k in range(90)]
+    for k, words in enumerate(texts):
+        for at in rng.sample(range(len(words)), k % 6):
+            words[at] = f"changed{rng.randrange(3)}"
+    rows = [(k, " ".join(words)) for k, words in enumerate(texts)]
+    sets = []
+    for _, text in rows:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)
+        sets.append({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+    linked = [[b for b in range(90) if b != a and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])] for a in range(90)]
+    smallest = list(range(90))
+    for _ in range(90):
+        smallest = [min([smallest[a], *(smallest[b] for b in linked[a])]) for a in range(90)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(k, smallest[k], len(linked[k])) for k in range(90)]
+    assert len(set(smallest)) > 3 and max(map(len, linked)) > 5
+
+
 def test_benchmark_items_are_found_changed_or_not(spark):
     items = [(k, prose(100 + k, 30)) for k in range(5)] + [(9, None), (10, "")]
     changed = items[1][1].split(" ")
