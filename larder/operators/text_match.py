@@ -1,20 +1,21 @@
 """Many-to-many substring matching of texts against a table of patterns.
 
 "Does this recipe's ingredient text mention this catalogue name?" pairs every
-text with every pattern if done naively.  Instead each pattern is indexed by
-its rarest ``Q``-character gram (shorter patterns by their whole text),
-every distinct text is cut into the distinct q-grams it contains, and the two
-are equi-joined on the gram: a text can only contain a pattern if it contains
-every gram of the pattern, its key included.  Each candidate pair is then verified with
-``contains``.  All of it is joins and aggregations:
+text with every pattern if done naively.  Instead the patterns' first ``HEAD``
+bytes are listed with the lengths of the patterns that begin so.  Every
+place of a text where such a head stands is cut to these lengths, and
+what was cut is looked up among the whole patterns.  A place thus costs at most
+one lookup for each length, however many patterns begin alike.  All of it is joins
+and aggregations:
 
 * texts are matched once per distinct lower-cased text, so repeated rows and
   copies cost nothing extra;
-* the pattern index is broadcast only when its size is within the
-  bound, otherwise it is a shuffle join on the gram, where adaptive execution
-  splits hot grams;
-* results are keyed by (text hash, text) so callers join them back to their
-  rows or pre-aggregated row counts.
+* heads and patterns are broadcast only when their size is within the
+  bound; of larger pattern tables only hashes are, and the places that pass
+  them meet the patterns in a shuffle join, where adaptive execution splits hot
+  patterns;
+* results are keyed by the text's digest, so callers join them back to their
+  rows or pre-aggregated row counts without moving the texts.
 
 Matching is on lower-cased text and pattern, with no word boundary; spaces
 count and accents are not folded.
@@ -25,69 +26,60 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.joins import bounded
+from larder.operators.joins import bounded, materialise
 
-# Length of the key a pattern is indexed by; shorter patterns use their whole text.
-Q = 4
+# Bytes of a pattern that a place in a text is first compared with; shorter patterns use their whole text.
+HEAD = 4
 
 
-def _grams_at(texts: DataFrame, length: int) -> DataFrame:
-    """Every substring of ``length`` characters of each text, one row per
-    position (``h``, ``t``, ``__gram``).
-
-    Positions are generated and cut in one generated stage, so a text is not
-    copied per position."""
-    if not length:
-        return texts.select("h", "t", F.lit("").alias("__gram"))
-    long_enough = texts.where(F.length("t") >= length)
-    starts = F.explode(F.sequence(F.lit(1), F.length("t") - F.lit(length - 1))).alias("__pos")
-    return long_enough.select("h", "t", starts).select("h", "t", F.substring("t", F.col("__pos"), length).alias("__gram"))
+def _digest(text: Column) -> Column:
+    """32 bytes that stand for a text in joins."""
+    return F.unhex(F.sha2(text, 256))
 
 
 def text_keys(texts: DataFrame, text: str) -> DataFrame:
-    """Distinct lower-cased non-NULL texts with their hash: columns ``h``, ``t``.
+    """Distinct lower-cased non-NULL texts with their digest: columns ``h``, ``t``.
 
-    Texts are spread by hash over one partition per core of the cluster:
-    cutting texts into grams is CPU work out of proportion to their bytes,
+    Texts are spread by digest over one partition per core of the cluster:
+    looking through texts is CPU work out of proportion to their bytes,
     so size-based partition merging would leave too few tasks.
     """
     lowered = texts.select(F.lower(F.col(text)).alias("t")).where(F.col("t").isNotNull())
-    keyed = lowered.withColumn("h", F.xxhash64("t"))
+    keyed = lowered.withColumn("h", _digest(F.col("t")))
     return keyed.repartition(texts.sparkSession.sparkContext.defaultParallelism, "h").distinct()
 
 
 def with_text_key(rows: DataFrame, text: str) -> DataFrame:
     """``rows`` with the matching key columns ``h`` and ``t`` of their text."""
-    return rows.withColumn("t", F.lower(F.col(text))).withColumn("h", F.xxhash64("t"))
+    return rows.withColumn("t", F.lower(F.col(text))).withColumn("h", _digest(F.col("t")))
 
 
 def pattern_index(patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
-    """Each pattern keyed by its rarest gram among all patterns.
+    """Each non-NULL pattern as lower-cased UTF-8 bytes: columns ``pattern_id`` and ``__p``."""
+    lowered = F.lower(F.col(pattern)).cast("binary")
+    return patterns.select(pattern_id, lowered.alias("__p")).where(F.col("__p").isNotNull())
+
+
+def _places(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """``h``, ``t`` and ``__p``: what stands in each text where a pattern may begin, in the lengths of such patterns.
 
-    Patterns of at least ``Q`` characters are keyed by the one of their
-    ``Q``-grams that the fewest patterns contain (then the earliest), so a
-    text gram shared by many patterns (a common first word) does not make
-    every one of them a candidate.  Shorter patterns are keyed by their whole
-    text.  Columns: ``pattern_id``, ``__p`` (lower-cased), ``__len``, ``__gram``.
+    Texts are cut as bytes: a character's place is only found by reading all before it.
+    Heads meet by hash, since numbers are looked up several times faster; two with the
+    same hash only cause more lookups of whole patterns.
     """
-    lowered = (
-        patterns.select(pattern_id, F.lower(F.col(pattern)).alias("__p"))
-        .where(F.col("__p").isNotNull())
-        .withColumn("__len", F.least(F.length("__p"), F.lit(Q)))
-    )
-    positions = F.explode(F.sequence(F.lit(1), F.length("__p") - F.lit(Q - 1))).alias("__pos")
-    grams = lowered.where(F.col("__len") == Q).select(pattern_id, "__p", positions).withColumn(
-        "__gram", F.substring("__p", F.col("__pos"), Q)
-    )
-    spread = grams.select(pattern_id, "__gram").distinct().groupBy("__gram").agg(F.count(F.lit(1)).alias("__shared"))
-    rarest = grams.join(spread, "__gram").groupBy(pattern_id, "__p").agg(
-        F.min_by("__gram", F.struct("__shared", "__pos")).alias("__gram")
-    )
-    long_keys = rarest.withColumn("__len", F.lit(Q))
-    short_keys = lowered.where(F.col("__len") < Q).withColumn("__gram", F.col("__p"))
-    return long_keys.select(pattern_id, "__p", "__len", "__gram").unionByName(
-        short_keys.select(pattern_id, "__p", "__len", "__gram")
-    )
+    size = F.least(F.octet_length("__p"), F.lit(HEAD)).alias("__size")
+    heads = index.groupBy(size, F.xxhash64(F.substring("__p", 1, HEAD)).alias("__head"))
+    heads = materialise(heads.agg(F.collect_set(F.octet_length("__p")).alias("__lengths")))
+    sizes = [r[0] for r in heads.select("__size").distinct().collect()]
+    heads, _ = bounded(heads.groupBy("__head").agg(F.array_distinct(F.flatten(F.collect_list("__lengths"))).alias("__lengths")))
+    starts = F.explode(F.sequence(F.lit(1), F.greatest(F.octet_length("t"), F.lit(1)))).alias("__pos")
+    # The empty pattern is in every text, so it is only looked for at the first place.
+    empty = F.when(F.col("__pos") == 1, F.xxhash64(F.lit("").cast("binary")))
+    here = [F.xxhash64(F.substring("__bytes", F.col("__pos"), n)) if n else empty for n in sizes or [0]]
+    places = texts.select("h", "t", F.col("t").cast("binary").alias("__bytes")).select("*", starts)
+    places = places.select("*", F.explode(F.array(*here)).alias("__head")).join(heads, "__head")
+    places = places.select("h", "t", "__bytes", "__pos", F.explode("__lengths").alias("__length"))
+    return places.select("h", "t", F.substring("__bytes", F.col("__pos"), F.col("__length")).alias("__p"))
 
 
 def substring_matches(texts: DataFrame, patterns: DataFrame, pattern_id: str, pattern: str) -> DataFrame:
@@ -95,29 +87,13 @@ def substring_matches(texts: DataFrame, patterns: DataFrame, pattern_id: str, pa
 
     ``texts`` has columns ``h`` and ``t`` (see ``text_keys``); ``patterns``
     has ``pattern_id`` and the ``pattern`` text.  NULL patterns match
-    nothing, the empty one every text.  When the pattern index is small enough to broadcast, the
-    gram lookup and the ``contains`` check run next to the text scan and
-    only verified pairs are shuffled; otherwise only (text hash, gram) pairs
-    are shuffled to meet the index, and candidates are verified after a
-    join back to the texts.
+    nothing, the empty one every text.  ``h`` is enough to join the pairs to other
+    rows; without ``t`` no text is shuffled.
     """
     index, small = bounded(pattern_index(patterns, pattern_id, pattern))
-    lengths = sorted(r[0] for r in index.select("__len").distinct().collect())
-    found = []
-    for length in lengths:
-        keyed = index.where(F.col("__len") == length).select(pattern_id, "__gram", "__p")
-        grams = _grams_at(texts, length)
-        if small:
-            hits = grams.join(keyed, "__gram").where(F.col("t").contains(F.col("__p")))
-            found.append(hits.select("h", "t", pattern_id))
-        else:
-            hits = grams.select("h", "__gram").join(keyed, "__gram").select("h", pattern_id, "__p").distinct()
-            checked = hits.join(texts.select("h", "t"), "h").where(F.col("t").contains(F.col("__p")))
-            found.append(checked.select("h", "t", pattern_id))
-    if not found:
-        empty = F.lit(None).cast(patterns.schema[pattern_id].dataType)
-        return texts.select("h", "t").limit(0).withColumn(pattern_id, empty)
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionByName(more)
-    return matches.distinct()
+    places = _places(texts, index)
+    if not small:
+        hashes, _ = bounded(index.select(F.xxhash64("__p").alias("__hash")).distinct())
+        places = places.withColumn("__hash", F.xxhash64("__p")).join(hashes, "__hash", "left_semi")
+        places = places.dropDuplicates(["h", "__p"])
+    return places.join(index, "__p").select("h", "t", pattern_id).dropDuplicates(["h", pattern_id])

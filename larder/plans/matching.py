@@ -4,7 +4,7 @@ The beef filter of the difficulty job generalised: search keywords from
 ``search_terms`` and ingredient names from the latest catalogue prices are
 matched against every recipe's ingredient text (lower-cased substring, no
 word boundary).  The few keywords are looked for next to the scan, the growing
-catalogue with the q-gram join of ``larder.operators.text_match``.
+catalogue with the joins of ``larder.operators.text_match``.
 """
 
 from __future__ import annotations
@@ -66,10 +66,9 @@ def _catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def _recipe_name_pairs(spark: SparkSession, folder: str, names: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Each recipe id (with its ``carried`` columns) and catalogue name that its text mentions, once."""
     recipes = read_table(spark, folder, "recipes").select("recipe_id", "ingredients", *carried)
-    ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", *carried, "h", "t").distinct()
-    texts = materialise(text_keys(recipes, "ingredients"))
-    matches = substring_matches(texts, names, "ingredient_name", "ingredient_name")
-    return ids.join(matches, ["h", "t"]).select("recipe_id", "ingredient_name", *carried).distinct()
+    ids = with_text_key(recipes, "ingredients").where(F.col("t").isNotNull()).select("recipe_id", *carried, "h").distinct()
+    matches = substring_matches(text_keys(recipes, "ingredients"), names, "ingredient_name", "ingredient_name")
+    return ids.join(matches.select("h", "ingredient_name"), "h").select("recipe_id", "ingredient_name", *carried).distinct()
 
 
 def recipe_cost_estimate(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.operators.text_match import substring_matches, text_keys
+from larder.operators.text_match import _places, pattern_index, substring_matches, text_keys
 from larder.plans import matching as plans
 
 from .compare import assert_same_rows
@@ -45,3 +45,15 @@ def test_short_and_odd_patterns(spark):
         if p.lower() in t.lower()
     )
     assert found == expected
+
+
+def test_names_that_begin_alike_cost_one_lookup(spark):
+    # Made-up names: all begin with the same words and end in a number.
+    texts = text_keys(spark.createDataFrame([("1 cup organic tomatoes, size 1007; garlic",)], "ingredients string"), "ingredients")
+
+    def lookups(count):
+        names = spark.range(1000, 1000 + count).selectExpr("'Organic tomatoes, size ' || id AS name")
+        found = [r.name for r in substring_matches(texts, names, "name", "name").collect()]
+        return _places(texts, pattern_index(names, "name", "name")).count(), found
+
+    assert lookups(10) == lookups(2000) == (1, ["Organic tomatoes, size 1007"])
