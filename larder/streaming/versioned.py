@@ -21,7 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import materialise
+from larder.session import scratch_path
+from larder.sources.tables import overwrite_parquet
 
 _LOG = "_commits"
 KEY_PARTS = 64
@@ -77,7 +78,11 @@ def merge_batch(
     ``part`` gives the part of a row of the changes and of the table alike;
     ``schema`` is the table's.
     """
-    spark, changes = changes.sparkSession, materialise(changes)
+    spark = changes.sparkSession
+    # Parquet takes a fraction of a checkpoint's space, which counts when a whole table is loaded.
+    kept = scratch_path(spark, "changes")
+    overwrite_parquet(changes, kept)
+    changes = spark.read.schema(changes.schema).parquet(kept)
     touched = [str(r["part"]) for r in changes.select(part.alias("part")).distinct().collect()]
     if not touched:
         return
