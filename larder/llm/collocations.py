@@ -1,16 +1,17 @@
 """Phrases of two to five words that stand together more often than chance.
 
-Words get ids in the order of their frequency, and pairs of neighbouring ids are
-counted in square tiles: tiles with many pairs in a dense array that the two ids
-address directly, all others as sorted coordinates.  Frequent pairs then get ids
-of their own, again by frequency, and two pairs that overlap in a word are
-counted in the same way as phrases of three words, and so on.
-
-Texts are cut once into blocks of bounded size, each with a numbered list of the
-phrases that occur in it.  A block only learns the ids of its own phrases, by a
-join, so no task or broadcast has to hold the vocabulary of the corpus.  A phrase
-can only be frequent if its first and its last words are, which leaves little to
-count as phrases grow.
+Frequent words get ids in the order of their frequency, and pairs of neighbouring
+ids are counted in square tiles: tiles with many pairs in a dense array that the two
+ids address directly, all others as sorted coordinates.  Frequent pairs then get ids
+of their own, again by frequency, and are counted with the word that follows in the
+same way, and so on.
+
+Texts are cut once into blocks of bounded size, each with a numbered list of its
+words.  A block only learns the ids of its own words, by a join, so no task has to
+hold the vocabulary of the corpus.  It then deals out the words that follow each
+place, packed, by the first two of them.  All occurrences of a phrase thus meet in
+one task, and the text is shuffled once however long phrases may be and however many
+of them are frequent.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import LOWER, chunks, find_words
+from larder.llm.text_arrays import LOWER, chunks, find_words, mix
+from larder.operators.joins import bounded
 from larder.session import scratch_path
 from larder.sources.tables import read_table
 
@@ -36,17 +38,17 @@ UNKNOWN_LANGUAGE = "und"
 BLOCK_BYTES = 8 << 20  # text of one block, or one longer text
 TILE = 1024  # ids along the side of a tile
 _DENSE = TILE * TILE // 32  # pairs from which a tile is counted in a dense array
+TOGETHER = 1 << 20  # places of a language that are counted together, on average
 
 # Bytes between pieces of text, which no phrase crosses, and bytes between words.
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", dtype=np.uint8))
 _IN_WORD = ~_BREAK & ~np.isin(np.arange(256), np.frombuffer(b" \t", dtype=np.uint8))
 
-_NOTHING = -1  # stands between places in a block where no counted phrase begins
+_NOTHING = -1  # stands between pieces of text and for words that are not frequent
 
-# A block has one row with its places and one for each of its phrases, numbered by "at".
-_BLOCK = "lang string, block long, places binary, at int, "
-_WORD_COLUMNS = ["lang", "block", "places", "at", "word", "n"]
-_PAIR_COLUMNS = ["lang", "block", "places", "at", "first", "last", "n"]
+# A block has one row with its places and one for each of its words, numbered by "at".
+_BLOCK = "lang string, block long, places binary, at int, word string, n long"
+_BLOCK_COLUMNS = ["lang", "block", "places", "at", "word", "n"]
 _ROWS_TOGETHER = 1 << 16
 
 
@@ -81,15 +83,27 @@ def count_pairs(left: np.ndarray, right: np.ndarray, size: int, tile: int = TILE
     return np.concatenate(lefts), np.concatenate(rights), np.concatenate(counts), which
 
 
-def _rows(lang: str, block: int, phrases: list[pa.Array], counts: np.ndarray, places: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """One block: a row with the phrase that begins at each place, and a row for each distinct phrase."""
-    start = [pa.array([value]) for value in (lang, block, places.astype("<i4").tobytes())]
-    yield pa.RecordBatch.from_arrays([*start, *[pa.nulls(1, t) for t in (pa.int32(), *(p.type for p in phrases), pa.int64())]], names=names)
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers of up to 32 bits in little space: their lowest bytes first, then the next ones, compressed."""
+    planes = np.ascontiguousarray(values, dtype="<i4").view(np.uint8).reshape(-1, 4).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<i4").ravel()
+
+
+def _rows(lang: str, block: int, words: pa.Array, counts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One block: a row with the word at each place, and a row for each distinct word."""
+    start = [pa.array([value]) for value in (lang, block, _pack(places))]
+    yield pa.RecordBatch.from_arrays([*start, *[pa.nulls(1, t) for t in (pa.int32(), pa.string(), pa.int64())]], names=_BLOCK_COLUMNS)
     for at in range(0, len(counts), _ROWS_TOGETHER):
         n = len(counts[at : at + _ROWS_TOGETHER])
         columns = [pa.array([lang] * n), pa.array(np.full(n, block)), pa.nulls(n, pa.binary()), pa.array(np.arange(at, at + n, dtype=np.int32))]
-        columns += [p.slice(at, n) for p in phrases] + [pa.array(counts[at : at + n].astype(np.int64))]
-        yield pa.RecordBatch.from_arrays(columns, names=names)
+        columns += [words.slice(at, n), pa.array(counts[at : at + n].astype(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, names=_BLOCK_COLUMNS)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,47 +126,100 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first = np.flatnonzero(np.diff(piece)) + 1
                 first = np.union1d(first, words.edges[(words.edges > 0) & (words.edges < len(places))])
                 places = np.insert(places, first, _NOTHING)
-                yield from _rows(lang, block, [listed.dictionary.cast(pa.string())], counts, places, _WORD_COLUMNS)
+                yield from _rows(lang, block, listed.dictionary.cast(pa.string()), counts, places)
                 block += 1
 
 
-def _extend_block(lang: str, block: int, places: np.ndarray, at: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    # Ids follow frequency, so their order within the block does as well.
-    ranked = np.sort(ids)
-    rank = np.full(int(max(places.max(), at.max())) + 2, _NOTHING)
-    rank[at] = np.searchsorted(ranked, ids)
-    places = rank[places]  # the last entry answers for places without a phrase
-    both = (places[:-1] >= 0) & (places[1:] >= 0)
-    if both.any():
-        lefts, rights, counts, which = count_pairs(places[:-1][both], places[1:][both], len(ranked))
-        pairs = np.full(len(both), _NOTHING)
-        pairs[both] = which
-        gap = pairs == _NOTHING
-        pairs = pairs[~(gap & np.concatenate([[False], gap[:-1]]))]
-        yield from _rows(lang, block, [pa.array(ranked[lefts]), pa.array(ranked[rights])], counts, pairs, _PAIR_COLUMNS)
-
-
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's pairs of phrases that overlap in all but one word.
-
-    A block's rows come together: first its places, then the ids of its frequent phrases.
+def _deal_block(lang: str, places: np.ndarray, ids: np.ndarray, max_words: int, shares: int) -> Iterator[pa.RecordBatch]:
+    words = np.append(ids, _NOTHING).astype(np.int32)[places]  # the last entry answers for gaps
+    ahead = np.full((max_words, len(words)), _NOTHING, dtype=np.int32)
+    ahead[0] = words
+    for k in range(1, min(max_words, len(words))):
+        ahead[k, :-k] = np.where(ahead[k - 1, :-k] == _NOTHING, _NOTHING, words[k:])
+    ahead = ahead[:, ahead[1] != _NOTHING]
+    if not ahead.shape[1]:
+        return
+    pair = (ahead[0].astype(np.uint64) << np.uint64(32)) | ahead[1].astype(np.uint64)
+    share = (mix(pair) % np.uint64(shares)).astype(np.int32)
+    order = np.lexsort((pair, share))  # neighbours alike take less space
+    ahead, share = ahead[:, order], share[order]
+    starts = np.flatnonzero(np.diff(share, prepend=-1))
+    packed = [_pack(ahead[:, a:b].ravel()) for a, b in zip(starts, np.append(starts[1:], len(share)))]
+    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(starts)), pa.array(share[starts]), pa.array(packed, pa.binary())], names=["lang", "share", "ahead"])
+
+
+def _deal(max_words: int, shares: int):
+    """The ids of up to ``max_words`` words from each place on, in ``shares`` by the first two of them.
+
+    A block's rows come together: first its places, then the ids of its words in their order.
     """
-    lang, block, places, at, ids = None, None, None, [], []
-    for batch in batches:
-        blocks = batch.column(1).to_numpy()
-        edges = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
-        for first, last in zip(edges[:-1], edges[1:]):
-            if blocks[first] != block:
-                if at:
-                    yield from _extend_block(lang, block, places, np.concatenate(at), np.concatenate(ids))
-                lang, block, at, ids = batch.column(0)[first].as_py(), int(blocks[first]), [], []
-                places = np.frombuffer(batch.column(2)[first].as_buffer(), dtype="<i4")
-                first += 1
-            if first < last:
-                at.append(batch.column(3).slice(first, last - first).to_numpy())
-                ids.append(batch.column(4).slice(first, last - first).to_numpy())
-    if at:
-        yield from _extend_block(lang, block, places, np.concatenate(at), np.concatenate(ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lang, block, places, ids = None, None, None, []
+        for batch in batches:
+            blocks = batch.column(1).to_numpy()
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
+            for first, last in zip(edges[:-1], edges[1:]):
+                if first == last:
+                    continue
+                if blocks[first] != block:
+                    if ids:
+                        yield from _deal_block(lang, places, np.concatenate(ids), max_words, shares)
+                    lang, block, ids = batch.column(0)[first].as_py(), int(blocks[first]), []
+                    places = _unpack(batch.column(2)[first].as_py())
+                    first += 1
+                if first < last:
+                    ids.append(batch.column(4).slice(first, last - first).to_numpy())
+        if ids:
+            yield from _deal_block(lang, places, np.concatenate(ids), max_words, shares)
+
+    return run
+
+
+def _frequent_phrases(ahead: np.ndarray, min_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word ids (a column for each phrase) and counts of the frequent phrases of two words, then of three, and so on."""
+    begins, known = ahead[0].astype(np.int64), None
+    for following in range(1, len(ahead)):
+        more = ahead[following] != _NOTHING
+        ahead, begins = ahead[:, more], begins[more]
+        if not len(begins):
+            return
+        lasts = ahead[following].astype(np.int64)
+        lefts, rights, counts, which = count_pairs(begins, lasts, int(max(begins.max(), lasts.max())) + 1)
+        frequent = np.flatnonzero(counts >= min_count)
+        frequent = frequent[np.argsort(-counts[frequent], kind="stable")]
+        known = np.vstack([lefts[frequent] if known is None else known[:, lefts[frequent]], rights[frequent]])
+        yield known, counts[frequent]
+        ids = np.full(len(counts), _NOTHING)
+        ids[frequent] = np.arange(len(frequent))
+        begins = ids[which]
+        ahead, begins = ahead[:, begins != _NOTHING], begins[begins != _NOTHING]
+
+
+def _count(max_words: int, min_count: int):
+    """The frequent phrases of each share, whose rows come together."""
+
+    def counted(lang: str, parts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        ahead = np.concatenate([_unpack(p).reshape(max_words, -1) for p in parts], axis=1)
+        for words, counts in _frequent_phrases(ahead, min_count):
+            n = len(counts)
+            columns = [pa.array(words[k].astype(np.int64)) if k < len(words) else pa.nulls(n, pa.int64()) for k in range(max_words)]
+            columns = [pa.array([lang] * n, pa.string()), pa.array(np.full(n, len(words), dtype=np.int32)), pa.array(counts.astype(np.int64)), *columns]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "n", *[f"word{k}" for k in range(max_words)]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, parts = None, []
+        for batch in batches:
+            for lang, share, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != (lang, share):
+                    if parts:
+                        yield from counted(own[0], parts)
+                    own, parts = (lang, share), []
+                parts.append(packed)
+        if parts:
+            yield from counted(own[0], parts)
+
+    return run
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -161,11 +228,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _frequent(blocks: DataFrame, names: list[str], min_count: int) -> DataFrame:
-    """Phrases with at least ``min_count`` occurrences and ids that grow as frequency falls."""
-    counts = blocks.where(F.col("at").isNotNull()).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    ordered = counts.where(F.col("n") >= min_count).orderBy(F.desc("n"), "lang", *names)
-    return ordered.withColumn("id", F.monotonically_increasing_id())
+def _frequent_words(words: DataFrame, min_count: int) -> DataFrame:
+    """Words with at least ``min_count`` occurrences and ids from 0 that grow as frequency falls."""
+    counts = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    known = _stored(counts.orderBy(F.desc("n"), "lang", "word").withColumn("id", F.monotonically_increasing_id()), "frequent-words")
+    # These ids leave gaps between partitions.
+    part = F.shiftright("id", 33)
+    sizes = {r["part"]: r["count"] for r in known.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0, *[sizes.get(k, 0) for k in range(max(sizes, default=0))]]).tolist()
+    start = F.get(F.array(*[F.lit(b).cast("long") for b in before]), part.cast("int"))
+    return known.withColumn("id", F.col("id").bitwiseAND((1 << 33) - 1) + start)
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -177,26 +249,28 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     ``und``; NULL and empty texts and empty tables have no phrases.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    blocks = _stored(rows.mapInArrow(_cut, _BLOCK + "word string, n long"), "phrase-blocks")
+    blocks = _stored(rows.mapInArrow(_cut, _BLOCK), "phrase-blocks")
     totals = blocks.groupBy("lang").agg(F.sum("n").alias("total"))
-
-    known = _stored(_frequent(blocks, ["word"], min_count).withColumnRenamed("word", "phrase"), "phrases")
-    found, key = known.select("lang", F.lit(1).alias("words"), "phrase", "n"), {"word": "phrase"}
-    for length in range(2, max_words + 1):
-        ids = known.select("lang", "id", *[F.col(source).alias(c) for c, source in key.items()])
-        ids = blocks.where(F.col("at").isNotNull()).join(ids, ["lang", *key]).select("block", "at", "id")
-        places = blocks.where(F.col("at").isNull()).select("lang", "block", "places")
-        ready = places.unionByName(ids, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at")
-        blocks = _stored(ready.mapInArrow(_extend, _BLOCK + "first long, last long, n long"), "phrase-blocks")
-        texts = known.select("id", "phrase")
-        pairs = _frequent(blocks, ["first", "last"], min_count)
-        pairs = pairs.join(texts.select(F.col("id").alias("first"), F.col("phrase").alias("begin")), "first")
-        pairs = pairs.join(texts.select(F.col("id").alias("last"), F.col("phrase").alias("end")), "last")
-        phrase = F.concat_ws(" ", "begin", F.substring_index("end", " ", -1))
-        known = _stored(pairs.select("lang", "first", "last", "id", "n", phrase.alias("phrase")), "phrases")
-        found = found.unionByName(known.select("lang", F.lit(length).alias("words"), "phrase", "n"))
-        key = {"first": "first", "last": "last"}
-    return found, totals
+    shares = (totals.agg(F.max("total")).first()[0] or 0) // TOGETHER + 1
+
+    words = blocks.where(F.col("at").isNotNull())
+    known = _frequent_words(words, min_count)
+    ids = words.join(known.select("lang", "word", "id"), ["lang", "word"], "left")
+    ids = ids.select("lang", "block", "at", F.coalesce("id", F.lit(_NOTHING)).alias("id"))
+    places = blocks.where(F.col("at").isNull()).select("lang", "block", "places")
+    ready = places.unionByName(ids, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at")
+    dealt = ready.mapInArrow(_deal(max_words, shares), "lang string, share int, ahead binary")
+    dealt = dealt.repartition("lang", "share").sortWithinPartitions("lang", "share")
+    columns = [f"word{k}" for k in range(max_words)]
+    found = dealt.mapInArrow(_count(max_words, min_count), "lang string, words int, n long, " + ", ".join(f"{c} long" for c in columns))
+
+    names, fits = bounded(known.select("id", "word"))
+    for column in columns:
+        name = names.select(F.col("id").alias(column), F.col("word").alias(f"{column}_text"))
+        found = found.join(F.broadcast(name) if fits else name, column, "left")
+    found = found.select("lang", "words", F.concat_ws(" ", *[f"{c}_text" for c in columns]).alias("phrase"), "n")
+    single = known.select("lang", F.lit(1).alias("words"), F.col("word").alias("phrase"), "n")
+    return _stored(found.unionByName(single), "phrases"), totals
 
 
 def _part(words: Column) -> Column:

@@ -6,13 +6,17 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
+from larder.llm import collocations
 from larder.llm.collocations import count_pairs, find_collocations
 from larder.llm.conversation_trie import build_trie
 from larder.llm.secret_scan import find_secrets, novelty
+from larder.session import checkpoint_root
 
 NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
 
@@ -105,6 +109,17 @@ def test_phrases_equal_brute_force(spark):
     assert find_collocations(table, min_count=10**6).count() == 0
 
 
+def test_text_is_cut_once_and_counted_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "TOGETHER", 40)
+    rng = random.Random(5)
+    docs = [(" ".join(rng.choices("a b c d e f . new york".split(), k=50)), rng.choice(["en", "fr"])) for _ in range(20)]
+    runs = Path(urlparse(checkpoint_root(spark)).path) / "larder-runs"
+    before = set(runs.glob("phrase-blocks-*"))
+    got = find_collocations(spark.createDataFrame(docs, "text string, lang string"), min_count=3).collect()
+    assert sorted(map(tuple, got)) == sorted(phrases(docs, 3, 2000))
+    assert len(set(runs.glob("phrase-blocks-*")) - before) == 1
+
+
 def test_secrets(spark):
     # Made-up credentials of the usual forms; none was ever valid.
     texts = {
