@@ -13,7 +13,7 @@ import numpy as np
 from larder.llm.decontamination import find_benchmark_items
 from larder.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from larder.llm.packing import TOKENIZER_FILE, pack
-from larder.llm.page_text import extract_pages, page_blocks
+from larder.llm.page_text import common_strings, extract_pages, page_blocks
 from larder.llm.repeated_passages import remove_repeated_passages
 from tests.llm.conftest import WORDS, prose
 
@@ -144,6 +144,34 @@ def test_sentences_that_articles_share_stay(spark):
     assert all(r.text.endswith("\nA quotation of more than forty bytes that two articles share.") for r in got)
 
 
+def test_what_most_articles_of_a_host_share_goes(spark):
+    notice = "<p>Read all of our stories on the move with the new app for your phone.</p>"
+    quotation = "<p>A quotation of more than forty bytes that some of the articles share.</p>"
+    parts = [f"<p>{prose(k, 40)}</p>{quotation * (k < 3)}{notice * (k != 5)}<p>End {k}</p>" for k in range(8)]
+    pages = [(f"http://a.org/{k}", f"<article>{part}</article>") for k, part in enumerate(parts)]
+    # Articles that differ in a few words only have most of their text in common, and keep it.
+    pages += [(f"http://b.org/{k}", f"<article><p>{prose(99, 60)}</p><p>Number {k}</p></article>") for k in range(8)]
+    got = {r.url: r.text for r in extract_pages(spark.createDataFrame(pages, "url string, html string")).collect()}
+    for k in range(8):
+        quoted = "A quotation of more than forty bytes that some of the articles share.\n" * (k < 3)
+        assert got[f"http://a.org/{k}"] == f"{prose(k, 40)}\n{quoted}End {k}"
+        assert got[f"http://b.org/{k}"] == f"{prose(99, 60)}\nNumber {k}"
+
+
+def test_common_strings_equal_brute_force():
+    notice = "this line stands in most of the texts of its group"
+    texts = [f"{prose(k, 12)}\n{notice * (k % 4 > 0)}\n{prose(k + 50, 12)} end".encode() for k in range(12)]
+    group = np.arange(12) % 2
+    want = set()
+    for k, text in enumerate(texts):
+        others = [t for t, g in zip(texts, group, strict=True) if g == group[k]]
+        for at in range(len(text) - 39):
+            if text[at] > 32 and (at == 0 or text[at - 1] <= 32) and 2 * sum(text[at : at + 40] in t for t in others) > len(others):
+                want.add((k, at))
+    got = common_strings(texts, group)
+    assert want and set(zip(*(c.tolist() for c in got), strict=True)) == want
+
+
 def test_tags_that_never_end():
     assert page_blocks("<p>one</p>" + "<a " * 200_000) == (False, ["one"])
     assert page_blocks("<article>one</article>" + "<script " * 200_000) == (True, ["one"])
