@@ -240,6 +240,12 @@ def _frequent_words(words: DataFrame, min_count: int) -> DataFrame:
     return known.withColumn("id", F.col("id").bitwiseAND((1 << 33) - 1) + start)
 
 
+def word_ids(words: DataFrame, names: DataFrame) -> DataFrame:
+    """The id of each word of a block.  Where ``names`` is hinted for broadcast, no words are shuffled to meet it."""
+    ids = words.join(names, ["lang", "word"], "left")
+    return ids.select("lang", "block", "at", F.coalesce("id", F.lit(_NOTHING)).alias("id"))
+
+
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``max_words`` words that occur ``min_count`` times in a language, and the word totals.
 
@@ -255,8 +261,8 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
 
     words = blocks.where(F.col("at").isNotNull())
     known = _frequent_words(words, min_count)
-    ids = words.join(known.select("lang", "word", "id"), ["lang", "word"], "left")
-    ids = ids.select("lang", "block", "at", F.coalesce("id", F.lit(_NOTHING)).alias("id"))
+    names, fits = bounded(known.select("lang", "word", "id"))
+    ids = word_ids(words, names)
     places = blocks.where(F.col("at").isNull()).select("lang", "block", "places")
     ready = places.unionByName(ids, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", "at")
     dealt = ready.mapInArrow(_deal(max_words, shares), "lang string, share int, ahead binary")
@@ -264,7 +270,6 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_c
     columns = [f"word{k}" for k in range(max_words)]
     found = dealt.mapInArrow(_count(max_words, min_count), "lang string, words int, n long, " + ", ".join(f"{c} long" for c in columns))
 
-    names, fits = bounded(known.select("id", "word"))
     for column in columns:
         name = names.select(F.col("id").alias(column), F.col("word").alias(f"{column}_text"))
         found = found.join(F.broadcast(name) if fits else name, column, "left")

@@ -16,6 +16,7 @@ from larder.llm import collocations
 from larder.llm.collocations import count_pairs, find_collocations
 from larder.llm.conversation_trie import build_trie
 from larder.llm.secret_scan import find_secrets, novelty
+from larder.operators.joins import bounded
 from larder.session import checkpoint_root
 
 NODE_COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
@@ -120,6 +121,20 @@ def test_text_is_cut_once_and_counted_in_shares(spark, monkeypatch):
     assert len(set(runs.glob("phrase-blocks-*")) - before) == 1
 
 
+def test_words_are_not_shuffled_to_meet_a_few_frequent_ones(spark):
+    words = spark.createDataFrame([("en", 0, 0, "of"), ("en", 0, 1, "rare"), ("fr", 1, 0, "of")], "lang string, block long, at int, word string")
+    known = spark.createDataFrame([("en", "of", 7)], "lang string, word string, id long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if Spark took the table of frequent words for a large one
+    try:
+        ids = collocations.word_ids(words, bounded(known)[0])
+        assert "SortMergeJoin" not in ids._jdf.queryExecution().toString()
+        assert sorted(map(tuple, ids.collect())) == [("en", 0, 0, 7), ("en", 0, 1, -1), ("fr", 1, 0, -1)]
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_secrets(spark):
     # Made-up credentials of the usual forms; none was ever valid.
     texts = {
