@@ -170,6 +170,7 @@ def test_common_strings_equal_brute_force():
                 want.add((k, at))
     got = common_strings(texts, group)
     assert want and set(zip(*(c.tolist() for c in got), strict=True)) == want
+    assert not len(common_strings([prose(k, 12).encode() for k in range(6)], np.zeros(6, dtype=int))[0])
 
 
 def test_tags_that_never_end():
