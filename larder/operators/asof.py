ingredient_price_at_recipe_time: sort most names whole instead of by day

Symptom: pricing 0.08 GB of recipes and versions moved 327 MB through shuffles and read 405 MB back.
Evidence: the as-of join split every name by day, though most names have about one version a day, so each version was shuffled four times; the text matching ran twice.
Fix: split only names with more rows than an average shuffle partition by day, take all others whole, and keep the matches instead of making them again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 925 -> 802 s, shuffle 3.59 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.02 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 457 -> 457 MB; at 6 GB of input CPU 3400 -> 2330 s, shuffle 23.97 -> 11.91 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 6.15 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 1243 -> 1243 MB; with hot keys, at 1 GB of input CPU 843 -> 628 s, shuffle 3.25 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.01 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 457 -> 457 MB.

@@ -1,9 +1,8 @@
 """As-of join: each row with the newest version that was known at its time.
 
-Sorting all rows and versions of one key together would put a common key into one
-task.  Rows and versions therefore meet by key and UTC day.  What was known before
-a day began is worked out from one version a day and joins the day as its first
-version, so every day is complete by itself and a common key is spread over its days.
+Rows and versions of one key are sorted together.  Only common keys, which would fill
+a task, are split by UTC day: what was known before a day began is worked out from one
+version a day and joins the day as its first version, so every day is complete by itself.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.times import utc_date
+from larder.operators.common_keys import split_common_keys
 
 
 def join_as_of(
@@ -22,21 +21,20 @@ def join_as_of(
     ``found_time`` names the version's time in the result (default ``version_time``).
     Of versions at the same time the one with the greatest ``values`` counts, in which
     NULL is least.  Every row stays, repeated ones too: without a version by then, or
-    without a time, the added columns are NULL.  NULL keys match each other.
+    without a time, the added columns are NULL.  NULL keys match each other.  Both
+    inputs are read several times, so ``rows`` that are costly to make should be materialised.
     """
-    at_time = versions.where(F.col(version_time).isNotNull()).groupBy(*on, F.col(version_time).alias("__time"))
-    known = at_time.agg(F.max(F.struct(*values)).alias("__values"))
-    known = known.select(*on, utc_date("__time").alias("__day"), F.struct("__time", "__values").alias("__found"))
-
-    asked = rows.select("*", utc_date(time).alias("__day"), F.col(time).alias("__time"), F.lit(True).alias("__asked"))
-    last_of_day = known.groupBy(*on, "__day").agg(F.max("__found").alias("__found"))
-    days = last_of_day.unionByName(asked.select(*on, "__day").distinct(), allowMissingColumns=True)
-    days = days.groupBy(*on, "__day").agg(F.max("__found").alias("__found"))
+    found = F.struct(F.col(version_time).alias("__time"), F.struct(*values).alias("__values"))
+    known = versions.where(F.col(version_time).isNotNull()).select(*on, F.col(version_time).alias("__time"), found.alias("__found"))
+    asked = rows.select("*", F.col(time).alias("__time"), F.lit(True).alias("__asked"))
+    together = split_common_keys(asked.unionByName(known, allowMissingColumns=True), on, "__time")
+
+    days = together.where(F.col("__common")).groupBy(*on, "__day").agg(F.max("__found").alias("__found"))
     earlier = Window.partitionBy(*on).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     before = days.select(*on, "__day", F.last("__found", ignorenulls=True).over(earlier).alias("__found"))
+    before = before.where(F.col("__found").isNotNull()).withColumn("__time", F.col("__found.__time"))
 
-    together = known.unionByName(before.where(F.col("__found").isNotNull()))
-    together = asked.unionByName(together.withColumn("__time", F.col("__found.__time")), allowMissingColumns=True)
+    together = together.unionByName(before, allowMissingColumns=True)
     so_far = Window.partitionBy(*on, "__day").orderBy("__time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     newest = together.withColumn("__found", F.max("__found").over(so_far)).where(F.col("__asked"))
     return newest.select(

@@ -106,7 +106,7 @@ def ingredient_price_at_recipe_time(spark: SparkSession, folder: str) -> DataFra
     """
     versions = live_rows(read_table(spark, folder, "ingredient")).where(F.col(KEY).isNotNull() & F.col(TIME).isNotNull())
     names = materialise(versions.select(KEY).distinct())
-    mentioned = _recipe_name_pairs(spark, folder, names, carried=("ts",))
+    mentioned = materialise(_recipe_name_pairs(spark, folder, names, carried=("ts",)))
     return join_as_of(mentioned, versions, [KEY], "ts", TIME, ["price"], found_time="priced_at")
 
 

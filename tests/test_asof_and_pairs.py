@@ -46,6 +46,13 @@ def test_as_of_join_equals_brute_force(spark):
     assert join_as_of(left, right.limit(0), ["name"], "at", "at", ["price"], "since").where("since IS NULL").count() == 400
 
 
+def test_as_of_join_deals_out_all_rows_once(spark):
+    rows = spark.range(90).selectExpr("concat('herb ', id % 30) AS name", "timestamp_seconds(id * 40000) AS at", "id AS price")
+    plan = join_as_of(rows, rows, ["name"], "at", "at", ["price"], "since")._jdf.queryExecution().executedPlan().toString()
+    # Once all rows, and twice the days of common keys: to sum them up and to put them in order.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_pairs_of_large_and_repeated_sets(spark):
     rng = random.Random(5)
     sets = [(sorted(rng.sample(range(400), size)), times) for size, times in [(0, 3), (1, 2), (2, 5), (64, 1), (65, 2), (300, 7), (300, 1)]]
