ingredient_version_rank: shuffle the versions once

Symptom: ranking 0.04 GB of versions wrote 379 MB to shuffles, and a small table sent 34 MB to every executor.
Evidence: ranks were worked out on distinct times, split by day for every name, and joined back on name and time; as most names have about one version a day, these tables were nearly as large as the versions.
Fix: rank the rows themselves in one window; only names with more rows than an average shuffle partition are split by day, and one added row a day brings the count of later days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 340 s, shuffle 4.00 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.67 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3315 -> 1034 s, shuffle 23.72 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.02 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 470 -> 168 MB; with hot keys, at 1 GB of input CPU 755 -> 339 s, shuffle 3.63 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.66 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -10,9 +10,10 @@ Operators that only need per-key summaries are plain aggregations, which
 Spark combines inside each task before the shuffle, so a hot key costs one
 partial row per task.  Top-1-per-key uses ``rank() = 1``, for which Spark
 places a ``WindowGroupLimit`` on both sides of the shuffle: only each task's
-newest rows of a key travel.  Where every row needs a per-key ordering
-(ranks, previous and next versions), the ordering work is done on the
-distinct (key, time) pairs, reduced before they are shuffled, and split by
+newest rows of a key travel.  Ranks take the rows
+through one shuffle: a window sees most keys whole and only common ones day
+by day, with one row a day that carries what the other days add.  Next times
+and price changes are worked out on the distinct (key, time) pairs, split by
 UTC day: windows run per (key, day), a small per-(key, day) table carries
 what crosses day boundaries, and the result is joined back on (key, time).
 A hot key is so spread over as many tasks as it has days.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.times import utc_date
+from larder.operators.common_keys import split_common_keys
 from larder.operators.joins import join_bounded
 
 KEY = "ingredient_name"
@@ -71,32 +73,29 @@ def with_version_rank(df: DataFrame, key: str = KEY, time: str = TIME, name: str
     """Append ``1 + rows of the same key with a strictly greater time``.
 
     Ties share a rank and leave a gap (1, 1, 3); NULL times are older than
-    every time and tie with each other.  The ordering is split by UTC day:
-    a key's rows per day give each day an offset (rows on later days, a
-    window over one row per key and day), and ranks within a day come from a
-    window over (key, day), so a hot key is spread over its days.
+    every time and tie with each other.  Days of a common key are ranked one by
+    one; each gets one row more, which brings the number of rows on later days.
     """
-    counts = df.groupBy(key, time).agg(F.count(F.lit(1)).alias("__rows")).withColumn("__day", utc_date(time))
-    days = counts.groupBy(key, "__day").agg(F.sum("__rows").alias("__on_day"))
+    rows = split_common_keys(df, [key], time)
+    days = rows.where(F.col("__common")).groupBy(key, "__day").agg(F.count(F.lit(1)).alias("__on_day"))
     later_days = Window.partitionBy(key).orderBy(F.col("__day").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = days.withColumn("__before", F.coalesce(F.sum("__on_day").over(later_days), F.lit(0))).drop("__on_day")
-    newer_same_day = Window.partitionBy(key, "__day").orderBy(F.col(time).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    steps = counts.withColumn("__newer", F.coalesce(F.sum("__rows").over(newer_same_day), F.lit(0)))
-    steps = join_bounded(steps, offsets, [key, "__day"], how="inner", null_safe=True)
-    steps = steps.select(key, time, (F.col("__before") + F.col("__newer") + 1).cast("int").alias(name))
-    return join_bounded(df, steps, [key, time], null_safe=True)
+    later = days.select(key, "__day", F.coalesce(F.sum("__on_day").over(later_days), F.lit(0)).alias("__later"))
+
+    newest_first = Window.partitionBy(key, "__day").orderBy(F.col(time).desc_nulls_last())
+    whole_day = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The added rows have no time, so they come last and raise no other row's rank.
+    rank = F.rank().over(newest_first) + F.coalesce(F.max("__later").over(whole_day), F.lit(0))
+    ranked = rows.unionByName(later, allowMissingColumns=True).withColumn(name, rank.cast("int"))
+    return ranked.where(F.col("__later").isNull()).drop("__common", "__day", "__later")
 
 
 def with_next_time(df: DataFrame, key: str = KEY, time: str = TIME, name: str = "next_time") -> DataFrame:
     """Append the smallest time of the same key strictly greater than the row's.
 
-    Rows with a NULL time get NULL.  Split by UTC day as in
-    ``with_version_rank``: the next time within the day, else the first time
-    of the key's next day with rows.
+    Rows with a NULL time get NULL.  Split by UTC day: the next time within
+    the day, else the first time of the key's next day with rows.
     """
     times = df.where(F.col(time).isNotNull()).select(key, time).distinct().withColumn("__day", utc_date(time))
     within = times.withColumn(
