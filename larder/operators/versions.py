ingredient_price_history: shuffle the versions once

Symptom: turning 0.04 GB of versions into intervals wrote 331 MB to shuffles, and a small table sent 34 MB to every executor.
Evidence: next times were worked out on distinct times, split by day for every name, and joined back on name and time; as most names have about one version a day, these tables were nearly as large as the versions.
Fix: find the next time on the rows themselves in one window; only names with more rows than an average shuffle partition are split by day, and one added row a day brings the next day's first time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 713 -> 319 s, shuffle 3.54 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2952 -> 1072 s, shuffle 20.98 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; with hot keys, at 1 GB of input CPU 659 -> 317 s, shuffle 3.18 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -10,13 +10,13 @@ Operators that only need per-key summaries are plain aggregations, which
 Spark combines inside each task before the shuffle, so a hot key costs one
 partial row per task.  Top-1-per-key uses ``rank() = 1``, for which Spark
 places a ``WindowGroupLimit`` on both sides of the shuffle: only each task's
-newest rows of a key travel.  Ranks take the rows
-through one shuffle: a window sees most keys whole and only common ones day
-by day, with one row a day that carries what the other days add.  Next times
-and price changes are worked out on the distinct (key, time) pairs, split by
-UTC day: windows run per (key, day), a small per-(key, day) table carries
-what crosses day boundaries, and the result is joined back on (key, time).
-A hot key is so spread over as many tasks as it has days.
+newest rows of a key travel.  Ranks and next times, which every row needs,
+take the rows through one shuffle: a window sees most keys whole and only
+common ones day by day, with one row a day that carries what the other days
+add.  Price changes are worked out on the distinct (key, time) pairs, split by
+UTC day: windows run per (key, day), and a small per-(key, day) table carries
+what crosses day boundaries.  A hot key is so spread over as many tasks as it
+has days.
 """
 
 from __future__ import annotations
@@ -94,20 +94,19 @@ def with_version_rank(df: DataFrame, key: str = KEY, time: str = TIME, name: str
 def with_next_time(df: DataFrame, key: str = KEY, time: str = TIME, name: str = "next_time") -> DataFrame:
     """Append the smallest time of the same key strictly greater than the row's.
 
-    Rows with a NULL time get NULL.  Split by UTC day: the next time within
-    the day, else the first time of the key's next day with rows.
+    Rows with a NULL time get NULL.  Days of a common key are looked through one
+    by one; each gets one row more, at the first time of the key's next day.
     """
-    times = df.where(F.col(time).isNotNull()).select(key, time).distinct().withColumn("__day", utc_date(time))
-    within = times.withColumn(
-        "__next_in_day", F.lead(time).over(Window.partitionBy(key, "__day").orderBy(F.col(time)))
-    )
-    firsts = times.groupBy(key, "__day").agg(F.min(time).alias("__first"))
-    after = firsts.withColumn("__after", F.lead("__first").over(Window.partitionBy(key).orderBy("__day"))).drop(
-        "__first"
-    )
-    steps = join_bounded(within, after, [key, "__day"], how="inner", null_safe=True)
-    steps = steps.select(key, time, F.coalesce("__next_in_day", "__after").alias(name))
-    return join_bounded(df, steps, [key, time], null_safe=True)
+    rows = split_common_keys(df, [key], time)
+    days = rows.where(F.col("__common") & F.col("__day").isNotNull()).groupBy(key, "__day").agg(F.min(time).alias(time))
+    next_day = F.lead(time).over(Window.partitionBy(key).orderBy("__day"))
+    following = days.withColumn(time, next_day).where(F.col(time).isNotNull()).withColumn("__added", F.lit(True))
+
+    # Newest first, so that all later times have been seen when a row's turn comes.
+    later = Window.partitionBy(key, "__day").orderBy(F.unix_micros(time).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    next_time = F.when(F.col(time).isNotNull(), F.min(time).over(later))
+    found = rows.unionByName(following, allowMissingColumns=True).withColumn(name, next_time)
+    return found.where(F.col("__added").isNull()).drop("__common", "__day", "__added")
 
 
 def price_changes(df: DataFrame, key: str = KEY, time: str = TIME, price: str = "price") -> DataFrame:

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from larder.operators.versions import with_version_rank
+from larder.operators.versions import with_next_time, with_version_rank
 
 from .compare import normalise
 
@@ -33,8 +33,18 @@ def test_ranks_equal_brute_force(spark, rows):
     assert normalise(got.collect()) == normalise((*r, rank(*r[1:])) for r in rows)
 
 
-def test_ranks_deal_out_all_rows_once(spark, rows):
-    plan = with_version_rank(spark.createDataFrame(rows, SCHEMA), "name", "at")._jdf.queryExecution().executedPlan().toString()
-    # Once all rows, and twice the days of common keys: to count them and to put them in order.
+def test_next_times_equal_brute_force(spark, rows):
+    def following(name, at):
+        return min((t for _, n, t in rows if n == name and at and t and t > at), default=None)
+
+    got = with_next_time(spark.createDataFrame(rows, SCHEMA), "name", "at")
+    assert got.columns == ["id", "name", "at", "next_time"]
+    assert normalise(got.collect()) == normalise((*r, following(*r[1:])) for r in rows)
+
+
+@pytest.mark.parametrize("order", [with_version_rank, with_next_time])
+def test_all_rows_are_dealt_out_once(spark, rows, order):
+    plan = order(spark.createDataFrame(rows, SCHEMA), "name", "at")._jdf.queryExecution().executedPlan().toString()
+    # Once all rows, and twice the days of common keys: to sum them up and to put them in order.
     assert plan.count("Exchange hashpartitioning") == 3
     assert "SortMergeJoin" not in plan
